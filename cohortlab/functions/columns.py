@@ -10,22 +10,58 @@ from pyspark.sql import functions as F
 from cohortlab import schema as S
 
 
+def _name(c: str) -> str:
+    return f"`{c}`"
+
+
+def sentinel_sql(name: str) -> str:
+    """SQL text: true when a value is the decoder's zero sentinel (numpy ``isclose`` rule)."""
+    tol = S.SENTINEL_ATOL + S.SENTINEL_RTOL * S.SENTINEL
+    return f"(abs({_name(name)} - {S.SENTINEL!r}) <= {tol!r})"
+
+
 def is_sentinel(c: Column | str) -> Column:
-    """True when a value is the decoder's zero sentinel (numpy ``isclose`` rule)."""
-    c = F.col(c) if isinstance(c, str) else c
+    """True when a value is the decoder's zero sentinel."""
+    if isinstance(c, str):
+        return F.expr(sentinel_sql(c))
     return F.abs(c - F.lit(S.SENTINEL)) <= F.lit(S.SENTINEL_ATOL + S.SENTINEL_RTOL * S.SENTINEL)
 
 
+def nullify_sentinel_sql(name: str) -> str:
+    return f"CASE WHEN {sentinel_sql(name)} THEN CAST(NULL AS DOUBLE) ELSE {_name(name)} END AS {_name(name)}"
+
+
 def nullify_sentinel(name: str) -> Column:
-    """The column with sentinel cells turned into NULL, keeping its name."""
-    c = F.col(name)
-    return F.when(is_sentinel(c), F.lit(None).cast("double")).otherwise(c).alias(name)
+    """The column with sentinel cells turned into NULL, keeping its name.
+
+    Expressions are built as SQL text (one call into the JVM per column), which
+    keeps plan construction cheap for tables with many columns.
+    """
+    return F.expr(nullify_sentinel_sql(name))
+
+
+def _codes(codes: Sequence[float]) -> str:
+    return ", ".join(repr(float(c)) for c in codes)
+
+
+def recode_nonresponse_sql(name: str, codes: Sequence[float] = S.NONRESPONSE_CODES) -> str:
+    return (f"CASE WHEN {_name(name)} IN ({_codes(codes)}) THEN CAST(NULL AS DOUBLE) "
+            f"ELSE {_name(name)} END AS {_name(name)}")
 
 
 def recode_nonresponse(name: str, codes: Sequence[float] = S.NONRESPONSE_CODES) -> Column:
     """Refused / don't-know codes become NULL; other values are kept."""
-    c = F.col(name)
-    return F.when(c.isin(*codes), F.lit(None).cast("double")).otherwise(c).alias(name)
+    return F.expr(recode_nonresponse_sql(name, codes))
+
+
+def fuse_any_yes_sql(names: Sequence[str], codes: Sequence[float] = S.NONRESPONSE_CODES) -> str:
+    parts = [f"CASE WHEN {_name(n)} IN ({_codes(codes)}) THEN CAST(NULL AS DOUBLE) "
+             f"WHEN {_name(n)} = 2 THEN 0.0 ELSE {_name(n)} END" for n in names]
+    if not parts:
+        return "CAST(NULL AS DOUBLE)"
+    if len(parts) == 1:
+        return parts[0]
+    return f"greatest({', '.join(parts)})"
 
 
 def fuse_any_yes(names: Sequence[str], codes: Sequence[float] = S.NONRESPONSE_CODES) -> Column:
@@ -34,29 +70,14 @@ def fuse_any_yes(names: Sequence[str], codes: Sequence[float] = S.NONRESPONSE_CO
     Non-response codes are dropped and 2 maps to 0; the result is the largest
     remaining answer (1 if any is yes), NULL when no column has an answer.
     """
-    parts = []
-    for n in names:
-        c = F.col(n)
-        parts.append(F.when(c.isin(*codes) | c.isNull(), F.lit(None).cast("double"))
-                     .when(c == 2, F.lit(0.0)).otherwise(c))
-    if not parts:
-        return F.lit(None).cast("double")
-    if len(parts) == 1:
-        return parts[0]
-    return F.greatest(*parts)
+    return F.expr(fuse_any_yes_sql(names, codes))
 
 
 def row_mean(names: Sequence[str]) -> Column:
     """Mean of the non-NULL values of several columns, NULL when all are NULL."""
-    total = None
-    count = None
-    for n in names:
-        c = F.col(n)
-        v = F.coalesce(c, F.lit(0.0))
-        k = F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        total = v if total is None else total + v
-        count = k if count is None else count + k
-    return F.when(count > 0, total / count)
+    total = " + ".join(f"coalesce({_name(n)}, 0.0)" for n in names)
+    count = " + ".join(f"CASE WHEN {_name(n)} IS NULL THEN 0 ELSE 1 END" for n in names)
+    return F.expr(f"CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END")
 
 
 def age_band(c: Column | str, bands=S.AGE_BANDS) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import schema as S
-from cohortlab.functions.columns import fuse_any_yes, recode_nonresponse, row_mean
+from cohortlab.functions.columns import (fuse_any_yes_sql, recode_nonresponse,
+                                         recode_nonresponse_sql, row_mean)
 
 
 def longevity_flag(age_col: str = S.AGE, threshold: float = S.LONGEVITY_AGE):
@@ -23,17 +24,16 @@ def adult_cohort(master: DataFrame, adult_age: float = S.ADULT_AGE,
     history questions fuse into ``MCQ_CVD``; the 36 features follow in cohort order.
     """
     adults = master.filter(F.col(S.AGE).isNotNull() & (F.col(S.AGE) >= adult_age))
-    recoded = {c: recode_nonresponse(c) for c in S.NONRESPONSE_COLUMNS}
-    cols = [F.col("SEQN"), F.col("cycle"), F.col(S.AGE)]
+    cols = ["SEQN", "cycle", S.AGE]
     for f in S.FEATURES:
         if f == "MCQ_CVD":
-            cols.append(fuse_any_yes(S.CVD_COLUMNS).alias("MCQ_CVD"))
-        elif f in recoded:
-            cols.append(recoded[f])
+            cols.append(f"{fuse_any_yes_sql(S.CVD_COLUMNS)} AS MCQ_CVD")
+        elif f in S.NONRESPONSE_COLUMNS:
+            cols.append(recode_nonresponse_sql(f))
         else:
-            cols.append(F.col(f))
-    cols.append(longevity_flag(threshold=longevity_age))
-    return adults.select(*cols)
+            cols.append(f"`{f}`")
+    cols.append(f"CAST(`{S.AGE}` >= {float(longevity_age)!r} AS INT) AS {S.TARGET}")
+    return adults.selectExpr(*cols)
 
 
 def censored_target(horizon: int = S.MORTALITY_HORIZON_MONTHS):

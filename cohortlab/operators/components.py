@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import schema as S
-from cohortlab.functions.columns import nullify_sentinel
+from cohortlab.functions.columns import nullify_sentinel_sql
 
 PRESENCE = "_present"
 
@@ -40,15 +40,14 @@ def fold_components(parts: Mapping[str, DataFrame], columns: Mapping[str, Sequen
     projected = []
     for name in names:
         own = set(columns[name])
-        sel = [F.col(k) for k in key]
-        sel.append(F.lit(presence_bit(names, name)).alias(PRESENCE))
+        sel = [f"`{k}`" for k in key]
+        sel.append(f"{presence_bit(names, name)} AS {PRESENCE}")
         for c in wide:
-            sel.append(F.col(c).cast("double").alias(c) if c in own
-                       else F.lit(None).cast("double").alias(c))
-        projected.append(parts[name].select(*sel))
-    stacked = reduce(lambda a, b: a.unionByName(b), projected)
-    return (stacked.groupBy(*key)
-            .agg(F.bit_or(PRESENCE).alias(PRESENCE), *[F.max(c).alias(c) for c in wide]))
+            sel.append(f"CAST(`{c}` AS DOUBLE) AS `{c}`" if c in own else f"CAST(NULL AS DOUBLE) AS `{c}`")
+        projected.append(parts[name].selectExpr(*sel))
+    stacked = reduce(lambda a, b: a.union(b), projected)
+    aggs = [f"bit_or({PRESENCE}) AS {PRESENCE}"] + [f"max(`{c}`) AS `{c}`" for c in wide]
+    return stacked.groupBy(*key).agg(*[F.expr(a) for a in aggs])
 
 
 def has_part(names: Sequence[str], name: str) -> Column:
@@ -73,7 +72,8 @@ def master_table(components: Mapping[str, DataFrame], cycles: Sequence[str] | No
     # The set of cycles is bounded by the survey calendar (a handful of values).
     usable = comps["demographics"].select("cycle").distinct()
     folded = folded.join(F.broadcast(usable), "cycle", "left_semi")
-    out = [F.col("SEQN"), F.col("cycle")]
+    present = set(folded.columns)
+    out = ["SEQN", "cycle"]
     for c in S.MASTER_VARIABLES:
-        out.append(nullify_sentinel(c) if c in folded.columns else F.lit(None).cast("double").alias(c))
-    return folded.select(*out)
+        out.append(nullify_sentinel_sql(c) if c in present else f"CAST(NULL AS DOUBLE) AS `{c}`")
+    return folded.selectExpr(*out)

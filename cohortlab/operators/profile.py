@@ -27,26 +27,31 @@ def _q(name: str) -> Column:
 
 def melt(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
          name: str = "column", value: str = "value", drop_nulls: bool = True) -> DataFrame:
-    """Long form (ids..., column, value) of the given double columns."""
-    structs = [F.struct(F.lit(c).alias(name), _q(c).cast("double").alias(value)) for c in columns]
-    out = df.select(*ids, F.explode(F.array(*structs)).alias("__m")).select(
-        *ids, F.col(f"__m.{name}").alias(name), F.col(f"__m.{value}").alias(value))
+    """Long form (ids..., column, value) of the given double columns.
+
+    Built as one array of the values exploded with its position, so the plan
+    holds a single compact generator however many columns there are.
+    """
+    vals = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in columns) + ")")
+    names = F.expr("array(" + ", ".join(f"'{c}'" for c in columns) + ")")
+    out = df.select(*ids, F.posexplode(vals).alias("__pos", value)).select(
+        *ids, F.element_at(names, F.col("__pos") + 1).alias(name), F.col(value))
     return out.filter(F.col(value).isNotNull()) if drop_nulls else out
 
 
 def _explode_stats(agg: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn one struct column per input column into one row per (keep..., column)."""
-    arr = F.array(*[F.struct(F.lit(c).alias("column"), _q(c).alias("s")) for c in columns])
-    return agg.select(*keep, F.explode(arr).alias("__e")).select(*keep, "__e.column", "__e.s.*")
+    arr = "array(" + ", ".join(f"named_struct('column', '{c}', 's', `{c}`)" for c in columns) + ")"
+    return agg.selectExpr(*keep, f"explode({arr}) AS __e").select(*keep, "__e.column", "__e.s.*")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """NULL count and percent per column, only columns with at least one NULL."""
     cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_if(_q(c).isNull()).alias(c) for c in cols])
-    arr = F.array(*[F.struct(F.lit(c).alias("column"), _q(c).alias("nulls")) for c in cols])
-    long = agg.select("__rows", F.explode(arr).alias("e"))
+    aggs = ["count(1) AS __rows"] + [f"count_if(`{c}` IS NULL) AS `{c}`" for c in cols]
+    agg = df.agg(*[F.expr(a) for a in aggs])
+    arr = "array(" + ", ".join(f"named_struct('column', '{c}', 'nulls', `{c}`)" for c in cols) + ")"
+    long = agg.selectExpr("__rows", f"explode({arr}) AS e")
     return (long.filter(F.col("e.nulls") > 0)
             .select(F.col("e.column").alias("column"), F.col("e.nulls").cast("bigint").alias("nulls"),
                     (100.0 * F.col("e.nulls") / F.col("__rows")).alias("pct")))
@@ -62,12 +67,9 @@ def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact count, mean, sample std, min, quartiles (linear interpolation) and max."""
-    aggs = []
-    for c in columns:
-        q = F.percentile(_q(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        aggs.append(F.struct(F.count(_q(c)).alias("count"), F.avg(_q(c)).alias("mean"),
-                             F.stddev_samp(_q(c)).alias("std"), F.min(_q(c)).alias("min"),
-                             q.alias("q"), F.max(_q(c)).alias("max")).alias(c))
+    aggs = [F.expr(f"named_struct('count', count(`{c}`), 'mean', avg(`{c}`), 'std', stddev_samp(`{c}`), "
+                   f"'min', min(`{c}`), 'q', percentile(`{c}`, array(0.25, 0.5, 0.75)), 'max', max(`{c}`)) AS `{c}`")
+            for c in columns]
     long = _explode_stats(df.agg(*aggs), columns)
     return long.select("column", F.col("count").cast("bigint"), "mean", "std", "min",
                        F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"),
@@ -75,27 +77,37 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r over pairwise-complete rows of each unordered pair of columns."""
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            both = _q(a).isNotNull() & _q(b).isNotNull()
-            key = f"{a}__{b}"
-            pairs.append((a, b, key))
-            aggs.append(F.struct(F.count_if(both).alias("n"), F.corr(_q(a), _q(b)).alias("r")).alias(key))
-    agg = df.agg(*aggs)
-    arr = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), _q(k).alias("s"))
-                    for a, b, k in pairs])
-    long = agg.select(F.explode(arr).alias("e")).select("e.col_a", "e.col_b", "e.s.n", "e.s.r")
-    r = F.when((F.col("n") >= 2) & ~F.isnan(F.col("r")), F.col("r"))
-    return long.select("col_a", "col_b", F.col("n").cast("bigint"), r.alias("r"))
+    """Pearson r over pairwise-complete rows of each unordered pair of columns.
+
+    Each row emits one (pair index, x, y) entry per pair with both values present
+    and entries are aggregated by pair: a few hundred small aggregation groups
+    with map-side partial aggregation.  Pairs are addressed by index into one
+    value array, which keeps the plan small for any number of columns.
+    """
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
+    vals = F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in columns) + ")")
+    first = F.expr("array(" + ", ".join(str(i + 1) for i, _ in pairs) + ")")
+    second = F.expr("array(" + ", ".join(str(j + 1) for _, j in pairs) + ")")
+    k = F.col("k")
+    long = (df.select(vals.alias("v"))
+            .select("v", F.explode(F.sequence(F.lit(1), F.lit(len(pairs)))).alias("k"))
+            .select(k, F.element_at("v", F.element_at(first, k)).alias("x"),
+                    F.element_at("v", F.element_at(second, k)).alias("y"))
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = long.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"))
+    names = df.sparkSession.createDataFrame(
+        [(idx, columns[i], columns[j]) for idx, (i, j) in enumerate(pairs, start=1)],
+        "k INT, col_a STRING, col_b STRING")
+    out = names.join(stats, "k", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    r = F.when((n >= 2) & ~F.isnan(F.col("r")), F.col("r"))
+    return out.select("col_a", "col_b", n.alias("n"), r.alias("r"))
 
 
 def group_stats(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """n, mean, median and sample std of each column per group."""
-    aggs = [F.struct(F.count(_q(c)).alias("n"), F.avg(_q(c)).alias("mean"),
-                     F.percentile(_q(c), F.lit(0.5)).alias("median"),
-                     F.stddev_samp(_q(c)).alias("std")).alias(c) for c in columns]
+    aggs = [F.expr(f"named_struct('n', count(`{c}`), 'mean', avg(`{c}`), 'median', percentile(`{c}`, 0.5), "
+                   f"'std', stddev_samp(`{c}`)) AS `{c}`") for c in columns]
     long = _explode_stats(df.groupBy(group).agg(*aggs), columns, keep=[group])
     return long.select(group, "column", F.col("n").cast("bigint"), "mean", "median", "std")
 
@@ -108,7 +120,7 @@ def mean_by_band(df: DataFrame, columns: Sequence[str], age_col: str = S.AGE,
                  bands=S.AGE_BANDS) -> DataFrame:
     """n and mean of each column per age band, bands with values only."""
     banded = with_age_band(df, age_col, bands).filter(F.col("age_band").isNotNull())
-    aggs = [F.struct(F.count(_q(c)).alias("n"), F.avg(_q(c)).alias("mean")).alias(c) for c in columns]
+    aggs = [F.expr(f"named_struct('n', count(`{c}`), 'mean', avg(`{c}`)) AS `{c}`") for c in columns]
     long = _explode_stats(banded.groupBy("age_band").agg(*aggs), columns, keep=["age_band"])
     return (long.filter(F.col("n") > 0)
             .select("age_band", band_order("age_band", bands).alias("band_order"), "column",

@@ -86,20 +86,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def _nan_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
-    for f in df.schema.fields:
+    for f in schema.fields:
         if isinstance(f.dataType, T.DoubleType):
-            cols.append(F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name))
+            cols.append(f"nanvl(`{f.name}`, CAST(NULL AS DOUBLE)) AS `{f.name}`")
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            cols.append(f"`{f.name}`")
+    return df.selectExpr(*cols)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema."""
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return _nan_to_null(df)
+    schema = TABLE_SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return _nan_to_null(df, schema)
 
 
 def read_components(spark: SparkSession, base_dir: str,
