@@ -102,10 +102,11 @@ def stratified_split(df: DataFrame, label: str = S.TARGET, keys: Sequence[str] =
     return out.withColumn("split", F.when(test, "test").otherwise("train")).drop("_rank", "_n", "_take")
 
 
-def kfold_assign(df: DataFrame, label: str = S.TARGET, keys: Sequence[str] = S.KEY,
+def kfold_assign(df: DataFrame, label: str | None = S.TARGET, keys: Sequence[str] = S.KEY,
                  folds: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``fold`` in 0..folds-1; per class the fold sizes differ by at most one."""
-    ranked = hash_rank(df, keys, seed, strata=[label], salt=":fold")
+    """Add ``fold`` in 0..folds-1; per class (or overall when ``label`` is None) the
+    fold sizes differ by at most one."""
+    ranked = hash_rank(df, keys, seed, strata=[label] if label else [], salt=":fold")
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank", "_n")
 
 
