@@ -12,13 +12,18 @@ HISTORY_COLUMNS = ["id", "created_at", "es_longevo", "probabilidad", "edad_biolo
                    "edad_cronologica", "gap", "riesgo_mortalidad_10y"]
 
 
-def distinct_predictions(history: DataFrame) -> DataFrame:
+def distinct_predictions(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per prediction id (repeated rows of an id are copies).
 
-    De-duplication is an aggregation on id, so copies collapse map-side before
-    the shuffle however many there are.
+    Rows of one id are equal in every column, so de-duplication is a ``distinct``
+    over just the columns a job needs: a hash aggregation whose map-side partial
+    step collapses copies before the shuffle however many there are, and which
+    never reads the columns left out.
     """
-    return history.dropDuplicates(["id"])
+    cols = list(columns) if columns else history.columns
+    if "id" not in cols:
+        cols = ["id"] + cols
+    return history.select(*cols).distinct()
 
 
 def migrate_schema(history: DataFrame) -> DataFrame:

@@ -132,12 +132,15 @@ FROM a GROUP BY 1, 2"""
 # ---------------------------------------------------------------- jobs
 
 
-def _history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.distinct_predictions(read_table(spark, base_dir, "prediction_history"))
+def _history(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return H.distinct_predictions(read_table(spark, base_dir, "prediction_history"), columns)
+
+
+_SCORES = ["es_longevo", "probabilidad", "edad_biologica", "edad_cronologica"]
 
 
 def _with_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _history(spark, base_dir).filter(F.col("edad_cronologica").isNotNull())
+    return _history(spark, base_dir, _SCORES).filter(F.col("edad_cronologica").isNotNull())
 
 
 def migrate_history_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,22 +150,23 @@ def migrate_history_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consent_email_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per prediction, the normalised e-mail kept only with consent."""
-    return H.consent_emails(_history(spark, base_dir))
+    return H.consent_emails(_history(spark, base_dir, ["consent_save", "email"]))
 
 
 def history_for_email(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
     """Each consenting e-mail's 50 most recent predictions."""
-    return H.history_for_email(_history(spark, base_dir), limit)
+    return H.history_for_email(_history(spark, base_dir, H.HISTORY_COLUMNS + ["email", "consent_save"]), limit)
 
 
 def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures of the prediction history."""
-    return H.dashboard_kpis(_history(spark, base_dir))
+    return H.dashboard_kpis(_history(spark, base_dir, ["es_longevo", "edad_biologica", "gap",
+                                                       "riesgo_mortalidad_10y"]))
 
 
 def dashboard_age_histogram(spark: SparkSession, base_dir: str, bins: int = HISTORY_BINS) -> DataFrame:
     """Equal-width histogram of biological age over the whole history."""
-    long = (_history(spark, base_dir)
+    long = (_history(spark, base_dir, ["edad_biologica"])
             .select(F.lit("edad_biologica").alias("column"), F.col("edad_biologica").alias("value"))
             .filter(F.col("value").isNotNull()))
     return histograms(long, bins).select("bin", "bin_min", "bin_max", F.col("n").alias("count"))
@@ -170,12 +174,12 @@ def dashboard_age_histogram(spark: SparkSession, base_dir: str, bins: int = HIST
 
 def latest_predictions(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
     """The most recent predictions for the dashboard."""
-    return H.latest_predictions(_history(spark, base_dir), limit)
+    return H.latest_predictions(_history(spark, base_dir, H.HISTORY_COLUMNS), limit)
 
 
 def prediction_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Similarity percent, its band and the age-gap band of each prediction."""
-    return H.report_rows(_history(spark, base_dir))
+    return H.report_rows(_history(spark, base_dir, ["probabilidad", "gap"]))
 
 
 def _served_class(spark, base_dir):
@@ -206,7 +210,7 @@ def residual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def residual_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Residual (stated minus biological age) per stated-age band."""
-    df = _history(spark, base_dir)
+    df = _history(spark, base_dir, ["edad_biologica", "edad_cronologica"])
     return EV.residual_by_band(df, F.col("edad_cronologica") - F.col("edad_biologica"), "edad_cronologica")
 
 
