@@ -58,34 +58,52 @@ def load_contract(contract_df: DataFrame) -> Contract:
     return Contract(tuple(feats))
 
 
-def contract_errors(features: Column, contract: Contract) -> Column:
-    """All contract errors of a feature map, in order.
+def _sql_str(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_num(v) -> str:
+    return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def contract_specs_sql(contract: Contract) -> str:
+    """The model inputs as one literal array of structs, in position order."""
+    items = []
+    for f in contract.model_inputs:
+        opts = ", ".join(_sql_num(o[0]) for o in f.options)
+        opts_sql = f"array({opts})" if opts else "CAST(array() AS ARRAY<DOUBLE>)"
+        items.append(f"named_struct('code', {_sql_str(f.code)}, 'required', {str(f.required).lower()}, "
+                     f"'kind', {_sql_str(f.kind)}, 'lo', {_sql_num(f.min_value)}, 'hi', {_sql_num(f.max_value)}, "
+                     f"'opts', {opts_sql})")
+    return "array(" + ", ".join(items) + ")"
+
+
+def contract_errors_sql(features: str, contract: Contract) -> str:
+    """SQL text of all contract errors of a feature map, in order.
 
     First one 'unknown:' entry listing the code-point-sorted keys outside the
     contract (a key is unknown even with a null value), then per contract row in
     position order 'required:CODE', 'range:CODE' or 'category:CODE'.  A null value
-    counts as absent.
+    counts as absent.  The contract is one literal array walked by a lambda, so
+    the expression stays small for any contract size; the map is bound once to a
+    lambda variable, so an optimizer that inlines it (e.g. into a filter) still
+    evaluates it once per row.
     """
-    codes = F.array(*[F.lit(c) for c in contract.codes])
-    unknown = F.array_sort(F.filter(F.map_keys(features), lambda k: ~F.array_contains(codes, k)))
-    parts = [F.when(F.size(unknown) > 0, F.concat(F.lit("unknown:"), F.array_join(unknown, ",")))]
-    for f in contract.model_inputs:
-        v = F.try_element_at(features, F.lit(f.code))
-        if f.required:
-            parts.append(F.when(v.isNull(), F.lit(f"required:{f.code}")))
-        if f.kind == "numeric":
-            out = None
-            if f.min_value is not None:
-                out = v < F.lit(f.min_value)
-            if f.max_value is not None:
-                hi = v > F.lit(f.max_value)
-                out = hi if out is None else (out | hi)
-            if out is not None:
-                parts.append(F.when(v.isNotNull() & out, F.lit(f"range:{f.code}")))
-        elif f.kind == "categorical":
-            allowed = [float(o[0]) for o in f.options]
-            parts.append(F.when(v.isNotNull() & ~v.isin(*allowed), F.lit(f"category:{f.code}")))
-    return F.filter(F.array(*parts), lambda e: e.isNotNull())
+    codes = "array(" + ", ".join(_sql_str(c) for c in contract.codes) + ")"
+    unknown = f"array_sort(filter(map_keys(fm), k -> NOT array_contains({codes}, k)))"
+    head = (f"CASE WHEN size({unknown}) > 0 THEN array(concat('unknown:', array_join({unknown}, ','))) "
+            f"ELSE CAST(array() AS ARRAY<STRING>) END")
+    v = "try_element_at(fm, s.code)"
+    check = (f"CASE WHEN {v} IS NULL THEN CASE WHEN s.required THEN concat('required:', s.code) END "
+             f"WHEN s.kind = 'numeric' AND ({v} < s.lo OR {v} > s.hi) THEN concat('range:', s.code) "
+             f"WHEN s.kind = 'categorical' AND NOT array_contains(s.opts, {v}) THEN concat('category:', s.code) END")
+    per_row = f"filter(transform({contract_specs_sql(contract)}, s -> {check}), e -> e IS NOT NULL)"
+    return f"element_at(transform(array({features}), fm -> concat({head}, {per_row})), 1)"
+
+
+def contract_errors(features: str, contract: Contract) -> Column:
+    """All contract errors of the feature-map column named ``features``."""
+    return F.expr(contract_errors_sql(f"`{features}`", contract))
 
 
 def contract_table(contract_df: DataFrame) -> DataFrame:

@@ -22,11 +22,15 @@ def first_delivery(requests: DataFrame) -> DataFrame:
 
 
 def parse_payload(requests: DataFrame) -> DataFrame:
-    """Add ``parsed`` (payload is JSON with a features object) and the typed fields."""
-    v = F.try_parse_json("payload")
+    """Add ``parsed`` (payload is JSON with a features object) and the typed fields.
+
+    The payload is parsed once into a variant column; the fields are read from it.
+    """
+    parsed = requests.select("*", F.try_parse_json("payload").alias("_v"))
+    v = F.col("_v")
     feats = F.try_variant_get(v, "$.features", FEATURES_TYPE)
-    return requests.select(
-        "*",
+    return parsed.select(
+        *requests.columns,
         (v.isNotNull() & feats.isNotNull()).alias("parsed"),
         feats.alias("features"),
         F.try_variant_get(v, "$.edad_cronologica", "double").alias("edad_cronologica"),
@@ -38,7 +42,7 @@ def parse_payload(requests: DataFrame) -> DataFrame:
 def validate(requests: DataFrame, contract: Contract) -> DataFrame:
     """Per request: ``errors`` (all contract violations, in order) and ``valid``."""
     parsed = parse_payload(first_delivery(requests))
-    errors = F.when(F.col("parsed"), contract_errors(F.col("features"), contract)) \
+    errors = F.when(F.col("parsed"), contract_errors("features", contract)) \
         .otherwise(F.array(F.lit("unparseable")))
     return parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
