@@ -43,37 +43,42 @@ def level_column(feature: str, level: float) -> str:
 
 
 def fit_preparation(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> PreparationStats:
-    """Fit on training rows only: medians, post-imputation mean and population std,
-    most frequent value (smallest on ties) and the distinct levels."""
-    st = PreparationStats(list(numeric), list(categorical))
-    train = train.persist()
-    try:
-        _fit_into(st, train, numeric, categorical)
-    finally:
-        train.unpersist()
-    return st
+    """Fit on training rows only, in one aggregation pass: medians, mean and
+    population std after median imputation, most frequent value (smallest on ties)
+    and the distinct levels.
 
-
-def _fit_into(st: PreparationStats, train: DataFrame, numeric, categorical) -> None:
-    aggs = [F.percentile(_q(c), F.lit(0.5)).alias(f"m_{c}") for c in numeric]
-    aggs += [F.mode(_q(c), True).alias(f"o_{c}") for c in categorical]
-    aggs += [F.array_sort(F.collect_set(_q(c))).alias(f"l_{c}") for c in categorical]
-    row = train.agg(*aggs).first() if aggs else None
+    The post-imputation moments follow from the pass's count, sum and sum of
+    squares: every NULL contributes the median once.
+    """
+    st = PreparationStats(list(numeric), list(categorical))
+    aggs = ["count(1) AS __n"]
+    for c in numeric:
+        aggs.append(f"named_struct('m', percentile(`{c}`, 0.5), 'k', count(`{c}`), 's', sum(`{c}`), "
+                    f"'q', sum(`{c}` * `{c}`), 'a', avg(`{c}`), 'v', var_pop(`{c}`)) AS `n_{c}`")
+    for c in categorical:
+        aggs.append(f"named_struct('o', mode(`{c}`, true), 'l', array_sort(collect_set(`{c}`))) AS `c_{c}`")
+    row = train.agg(*[F.expr(a) for a in aggs]).first()
+    n = row["__n"]
     for c in numeric:
-        st.median[c] = row[f"m_{c}"]
+        r = row[f"n_{c}"]
+        med, k = r["m"], r["k"]
+        st.median[c] = med
+        if not n or med is None:
+            st.mean[c], st.scale[c] = None, 1.0
+            continue
+        miss = n - k
+        mean = (r["s"] + miss * med) / n
+        # Spread of the filled column: within-observed variance plus the shift of
+        # observed mean and imputed values around the filled mean.
+        var = (k * (r["v"] + (r["a"] - mean) ** 2) + miss * (med - mean) ** 2) / n
+        st.mean[c] = mean
+        sd = var ** 0.5 if var > 0 else 0.0
+        st.scale[c] = 1.0 if sd == 0 else sd
     for c in categorical:
-        st.mode[c] = row[f"o_{c}"]
-        st.levels[c] = [float(v) for v in (row[f"l_{c}"] or [])]
-    if numeric:
-        filled = [F.coalesce(_q(c), F.lit(st.median[c])) if st.median[c] is not None else _q(c) for c in numeric]
-        aggs2 = []
-        for c, v in zip(numeric, filled):
-            aggs2 += [F.avg(v).alias(f"a_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
-        row2 = train.agg(*aggs2).first()
-        for c in numeric:
-            st.mean[c] = row2[f"a_{c}"]
-            s = row2[f"s_{c}"]
-            st.scale[c] = 1.0 if (s is None or s == 0) else float(s)
+        r = row[f"c_{c}"]
+        st.mode[c] = r["o"]
+        st.levels[c] = [float(v) for v in (r["l"] or [])]
+    return st
 
 
 def stats_frame(spark, st: PreparationStats) -> DataFrame:
