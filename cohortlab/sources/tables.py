@@ -115,3 +115,10 @@ def component_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a header CSV export of a known table with its declared schema."""
+    schema = TABLE_SCHEMAS[name]
+    df = spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    return _nan_to_null(df, schema)

@@ -66,3 +66,15 @@ def test_load_receipt_replace_and_append(spark, scratch):
     assert spark.read.parquet(path).columns == ["seqn", "ridageyr"]
     with pytest.raises(ValueError):
         load_table(df.filter(F.lit(False)), path, "cohort", "replace")
+
+
+def test_csv_round_trip(spark, small_dir, scratch):
+    from cohortlab.sources.sinks import write_csv
+    from cohortlab.sources.tables import read_csv_table, read_table
+
+    demo = read_table(spark, small_dir, "demographics")
+    path = os.path.join(scratch, "demo_csv")
+    write_csv(demo, path)
+    back = read_csv_table(spark, path, "demographics")
+    assert back.columns == demo.columns
+    assert back.exceptAll(demo).count() == 0 and demo.exceptAll(back).count() == 0

@@ -46,8 +46,9 @@ def test_scoring_stream_restart_has_no_duplicates(spark, small_dir, scratch):
     q = scoring_stream.run_scoring_stream(spark, folder, ckpt, hist, quar, root=models)
     q.awaitTermination()
     n1 = spark.read.parquet(hist).count()
-    shutil.rmtree(ckpt)  # a lost checkpoint replays everything: written ids must not repeat
-    q = scoring_stream.run_scoring_stream(spark, folder, ckpt, hist, quar, root=models)
+    # A fresh checkpoint replays every request: ids already written must not repeat.
+    q = scoring_stream.run_scoring_stream(spark, folder, os.path.join(scratch, "ckpt-again"), hist, quar,
+                                          root=models)
     q.awaitTermination()
     h = spark.read.parquet(hist)
     assert h.count() == n1 == h.select("id").distinct().count()
