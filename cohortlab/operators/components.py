@@ -68,10 +68,12 @@ def master_table(components: Mapping[str, DataFrame], cycles: Sequence[str] | No
     if cycles is not None:
         comps = {n: df.filter(F.col("cycle").isin(list(cycles))) for n, df in comps.items()}
     cols = {n: S.COMPONENTS[n] for n in comps}
+    # Cycles with any demographics row: a scalar subquery evaluated once, whose size
+    # is bounded by the survey calendar (a handful of values); the predicate is then
+    # a plain filter that runs before the fold's shuffle.
+    usable = comps["demographics"].select(F.collect_set("cycle")).scalar()
+    comps = {n: df.filter(F.array_contains(usable, F.col("cycle"))) for n, df in comps.items()}
     folded = fold_components(comps, cols)
-    # The set of cycles is bounded by the survey calendar (a handful of values).
-    usable = comps["demographics"].select("cycle").distinct()
-    folded = folded.join(F.broadcast(usable), "cycle", "left_semi")
     present = set(folded.columns)
     out = ["SEQN", "cycle"]
     for c in S.MASTER_VARIABLES:
