@@ -72,13 +72,13 @@ def _persist(spark, name: str, trained: L.TrainedModel, report: list[str], root:
 
 
 def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int = DRAWS,
-                               folds: int = FOLDS, root: str | None = None) -> DataFrame:
+                               folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree longevity classifier on the augmented classification view."""
     df = stratified_with_folds(classification_view(load_cohort(spark, base_dir)), S.TARGET, folds).persist()
     try:
         task = L.Task(S.TARGET, S.NUMERIC, S.CATEGORICAL, "classification",
                       positive_weight=_positive_weight(df, S.TARGET))
-        cands = L.draw_candidates(L.BOOSTING_SPACE, draws, SEED)
+        cands = L.draw_candidates(space or L.BOOSTING_SPACE, draws, SEED)
         trained = L.train_and_evaluate(
             df, task, lambda p: L.boosted_estimator("classification", p, weighted=True, seed=SEED),
             cands, "f1", folds, _parallelism(spark))
@@ -94,13 +94,13 @@ def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int =
 
 
 def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAWS,
-                           folds: int = FOLDS, root: str | None = None) -> DataFrame:
+                           folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree biological-age regressor on the age-balanced regression view."""
     view = SM.regression_view(load_cohort(spark, base_dir), S.BASE_CYCLE, 0.4, SEED)
     df = random_with_folds(view, folds).persist()
     try:
         task = L.Task(S.AGE, S.NUMERIC, S.CATEGORICAL, "regression")
-        cands = L.draw_candidates(L.BOOSTING_SPACE, draws, SEED)
+        cands = L.draw_candidates(space or L.BOOSTING_SPACE, draws, SEED)
         trained = L.train_and_evaluate(df, task, lambda p: L.boosted_estimator("regression", p, seed=SEED),
                                        cands, "mae", folds, _parallelism(spark))
     finally:
@@ -116,13 +116,13 @@ def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAW
 
 
 def train_mortality_classifier(spark: SparkSession, base_dir: str, draws: int = DRAWS,
-                               folds: int = FOLDS, root: str | None = None) -> DataFrame:
+                               folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Ten-year mortality classifier on the eleven always-asked form features."""
     cohort = load_mortality_cohort(spark, base_dir)
     df = stratified_with_folds(cohort, "murio_10y", folds).persist()
     try:
         task = L.Task("murio_10y", S.MORTALITY_NUMERIC, S.MORTALITY_CATEGORICAL, "classification")
-        cands = L.draw_candidates(L.BOOSTING_SPACE, draws, SEED)
+        cands = L.draw_candidates(space or L.BOOSTING_SPACE, draws, SEED)
         trained = L.train_and_evaluate(df, task, lambda p: L.boosted_estimator("classification", p, seed=SEED),
                                        cands, "auc", folds, _parallelism(spark))
     finally:
@@ -171,11 +171,11 @@ def train_baseline_logistic(spark: SparkSession, base_dir: str, root: str | None
 
 
 def train_baseline_boosted(spark: SparkSession, base_dir: str, draws: int = BASELINE_DRAWS,
-                           folds: int = FOLDS, root: str | None = None) -> DataFrame:
+                           folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted classifier and age regressor of the 2017-2018 baseline study."""
     base = _baseline_input(spark, base_dir).withColumn("cycle", F.lit(S.BASELINE_CYCLE))
     numeric, categorical = _baseline_numeric(), S.BASELINE_CATEGORICAL
-    cands = L.draw_candidates(L.BASELINE_BOOSTING_SPACE, draws, SEED)
+    cands = L.draw_candidates(space or L.BASELINE_BOOSTING_SPACE, draws, SEED)
     out = []
     df = stratified_with_folds(base, S.TARGET, folds).persist()
     try:
