@@ -28,6 +28,21 @@ EXPLAIN_SCHEMA = ("id BIGINT, model STRING, rank INT, feature STRING, contributi
                   "base_value DOUBLE, user_provided BOOLEAN")
 
 
+def with_relative_magnitude(explained: DataFrame, floor_pct: float = 6.0) -> DataFrame:
+    """Bar length of each shown contribution: |v| relative to the person's largest shown
+    |v| for that model, in percent, never below ``floor_pct`` (0 when all are 0).
+
+    Only the contributions the person provided are shown, so the scale is taken over
+    those; the window spans one person's few rows.
+    """
+    from pyspark.sql import Window
+
+    shown = explained.filter(F.col("user_provided"))
+    top = F.max(F.abs("contribution")).over(Window.partitionBy("id", "model"))
+    rel = F.when(top > 0, F.greatest(F.lit(floor_pct), 100.0 * F.abs("contribution") / top)).otherwise(F.lit(0.0))
+    return shown.withColumn("relative_pct", rel)
+
+
 def tree_tables(spark: SparkSession, stage_path: str) -> dict:
     """Node arrays (feature, threshold, children, value) and weights of a saved tree ensemble."""
     nodes = (spark.read.parquet(f"{stage_path}/data")

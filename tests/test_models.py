@@ -62,3 +62,11 @@ def test_kmeans_best_fit_is_a_fixed_point(spark, small_dir):
             assert np.allclose(x[lab == k].mean(axis=0), centers[k], atol=1e-6)
     assert abs(cost - ((x - centers[lab]) ** 2).sum()) < 1e-6 * max(1.0, cost)
     vec.unpersist()
+
+
+def test_relative_magnitude_has_a_floor(spark):
+    rows = [(1, "longevity", 1, "A", 2.0, 0.1, True), (1, "longevity", 2, "B", -0.05, 0.1, True),
+            (1, "longevity", 3, "C", 9.0, 0.1, False), (2, "longevity", 1, "A", 0.0, 0.1, True)]
+    df = spark.createDataFrame(rows, X.EXPLAIN_SCHEMA)
+    got = {(r["id"], r["feature"]): r["relative_pct"] for r in X.with_relative_magnitude(df).collect()}
+    assert got == {(1, "A"): 100.0, (1, "B"): 6.0, (2, "A"): 0.0}
