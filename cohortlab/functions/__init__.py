@@ -1,6 +1,9 @@
 """Column-expression builders (all JVM-side, codegen friendly)."""
 
 from cohortlab.functions.columns import (
-    age_band, band_order, is_sentinel, nullify_sentinel, recode_nonresponse, fuse_any_yes,
-    row_mean, round_half_up, safe_ratio,
+    age_band, band_order, fuse_any_yes, is_sentinel, nullify_sentinel, recode_nonresponse, round_half_up, row_mean,
+    safe_ratio,
 )
+
+__all__ = ["age_band", "band_order", "fuse_any_yes", "is_sentinel", "nullify_sentinel", "recode_nonresponse",
+           "round_half_up", "row_mean", "safe_ratio"]

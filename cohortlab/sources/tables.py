@@ -8,7 +8,6 @@ NULL once, at ingest, so later comparisons and averages follow SQL semantics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab import schema as S
