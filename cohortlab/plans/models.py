@@ -74,6 +74,8 @@ def _persist(spark, name: str, trained: L.TrainedModel, report: list[str], root:
 def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int = DRAWS,
                                folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree longevity classifier on the augmented classification view."""
+    shared_dir(spark)  # iterative tree training checkpoints its lineage there
+    root = root or models_root(spark)
     df = stratified_with_folds(classification_view(load_cohort(spark, base_dir)), S.TARGET, folds).persist()
     try:
         task = L.Task(S.TARGET, S.NUMERIC, S.CATEGORICAL, "classification",
@@ -96,6 +98,8 @@ def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int =
 def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAWS,
                            folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree biological-age regressor on the age-balanced regression view."""
+    shared_dir(spark)  # iterative tree training checkpoints its lineage there
+    root = root or models_root(spark)
     view = SM.regression_view(load_cohort(spark, base_dir), S.BASE_CYCLE, 0.4, SEED)
     df = random_with_folds(view, folds).persist()
     try:
@@ -118,6 +122,8 @@ def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAW
 def train_mortality_classifier(spark: SparkSession, base_dir: str, draws: int = DRAWS,
                                folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Ten-year mortality classifier on the eleven always-asked form features."""
+    shared_dir(spark)  # iterative tree training checkpoints its lineage there
+    root = root or models_root(spark)
     cohort = load_mortality_cohort(spark, base_dir)
     df = stratified_with_folds(cohort, "murio_10y", folds).persist()
     try:
@@ -151,6 +157,8 @@ def _baseline_numeric():
 
 def train_baseline_logistic(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Class-balanced logistic regression of the 2017-2018 baseline study."""
+    shared_dir(spark)  # iterative tree training checkpoints its lineage there
+    root = root or models_root(spark)
     df = SM.stratified_split(_baseline_input(spark, base_dir), S.TARGET, ["SEQN"], TEST_FRACTION, SEED).persist()
     try:
         counts = {int(r[S.TARGET]): int(r["n_class"]) for r in
@@ -173,6 +181,8 @@ def train_baseline_logistic(spark: SparkSession, base_dir: str, root: str | None
 def train_baseline_boosted(spark: SparkSession, base_dir: str, draws: int = BASELINE_DRAWS,
                            folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted classifier and age regressor of the 2017-2018 baseline study."""
+    shared_dir(spark)  # iterative tree training checkpoints its lineage there
+    root = root or models_root(spark)
     base = _baseline_input(spark, base_dir).withColumn("cycle", F.lit(S.BASELINE_CYCLE))
     numeric, categorical = _baseline_numeric(), S.BASELINE_CATEGORICAL
     cands = L.draw_candidates(space or L.BASELINE_BOOSTING_SPACE, draws, SEED)
