@@ -109,3 +109,12 @@ def contract_errors(features: str, contract: Contract) -> Column:
 def contract_table(contract_df: DataFrame) -> DataFrame:
     """Contract rows for display joins: code, position, label, unit and options."""
     return contract_df.select("code", "position", "label", "unit", "kind", "options")
+
+
+def field_groups(contract_df: DataFrame) -> DataFrame:
+    """Input-form layout: asked (non-derived) fields per tier and group, in position order."""
+    asked = contract_df.filter(~F.col("derived"))
+    return (asked.groupBy("tier", "feature_group")
+            .agg(F.min("position").alias("first_position"),
+                 F.array_sort(F.collect_list(F.struct("position", "code"))).alias("fields"))
+            .select("tier", "feature_group", "first_position", F.col("fields.code").alias("codes")))

@@ -46,3 +46,13 @@ def extract_metrics(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy("report_name", "metric").orderBy(F.col("prio").desc(), F.col("line_no").desc())
     return (cand.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1)
             .select("report_name", "metric", "value", F.col("line_no").cast("int")))
+
+
+def report_kind(report_name):
+    """Model family of a report from its name: mortality, regression or classification."""
+    name = F.lower(report_name)
+    return (F.when(name.contains("mortal"), F.lit("mortality"))
+            .when(name.contains("bioage") | name.contains("regres") | name.contains("edad"), F.lit("regression"))
+            .when(name.contains("longev") | name.contains("clasif") | name.contains("logistic")
+                  | name.contains("classif"), F.lit("classification"))
+            .otherwise(F.lit("other")))

@@ -85,3 +85,22 @@ def test_standardize_law(spark):
     out = FE.standardize(df, ["a", "b"], ["k"])
     row = out.agg(F.avg("a").alias("m"), F.stddev_pop("a").alias("s"), F.max(F.abs("b")).alias("b")).first()
     assert abs(row["m"]) < 1e-12 and abs(row["s"] - 1) < 1e-12 and row["b"] == 0.0
+
+
+def test_field_groups_skip_derived_and_keep_order(spark, small_dir):
+    from cohortlab.operators.contract import field_groups
+
+    rows = {(r["tier"], r["feature_group"]): r["codes"] for r in
+            field_groups(read_table(spark, small_dir, "feature_contract")).collect()}
+    assert all("BMXBMI" not in codes for codes in rows.values())
+    body = [codes for (tier, group), codes in rows.items() if tier == "essential" and group == "Body"][0]
+    assert body == ["BMXWT", "BMXHT", "BMXWAIST"]
+
+
+def test_report_kind(spark):
+    from cohortlab.operators.reports import report_kind
+
+    df = spark.createDataFrame([("longevity_combined_v3",), ("bioage_2013_baseline",), ("mortality_10y_v1",),
+                                ("baseline_2017_logistic",)], "n STRING")
+    assert [r[0] for r in df.select(report_kind(F.col("n"))).collect()] == \
+        ["classification", "regression", "mortality", "classification"]
