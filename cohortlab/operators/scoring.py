@@ -24,25 +24,27 @@ def score(valid: DataFrame, longevity: PipelineModel, bioage: PipelineModel,
           mortality: PipelineModel | None, codes: list[str]) -> DataFrame:
     """Probability (4 dp), class, biological age (1 dp), gap and ten-year risk per request.
 
+    The three models run one after the other on the same rows (narrow
+    transformations only: no join, no shuffle), each keeping just its output.
     Missing optional features are imputed by each model's own preparation stage.
     The mortality model also sees the stated age; without an age the risk is NULL.
     """
-    base = feature_columns(valid, codes)
-    p = longevity.transform(base).select(
-        "request_id", F.bround(vector_to_array("probability")[1], 4).alias("probabilidad"))
-    a = bioage.transform(base).select("request_id", F.bround(F.col("prediction"), 1).alias("edad_biologica"))
-    out = base.select("request_id", "edad_cronologica", "email", "guardar").join(p, "request_id").join(a, "request_id")
+    base = feature_columns(valid, codes).withColumn(S.AGE, F.col("edad_cronologica"))
+    keep = list(base.columns)
+    x = longevity.transform(base).select(
+        *keep, F.bround(vector_to_array("probability")[1], 4).alias("probabilidad"))
+    keep.append("probabilidad")
+    x = bioage.transform(x).select(*keep, F.bround(F.col("prediction"), 1).alias("edad_biologica"))
+    keep.append("edad_biologica")
     if mortality is not None:
-        with_age = base.filter(F.col("edad_cronologica").isNotNull()).withColumn(S.AGE, F.col("edad_cronologica"))
-        r = mortality.transform(with_age).select(
-            "request_id", vector_to_array("probability")[1].alias("riesgo_mortalidad_10y"))
-        out = out.join(r, "request_id", "left")
+        risk = F.when(F.col("edad_cronologica").isNotNull(), vector_to_array("probability")[1])
+        x = mortality.transform(x).select(*keep, risk.alias("riesgo_mortalidad_10y"))
     else:
-        out = out.withColumn("riesgo_mortalidad_10y", F.lit(None).cast("double"))
+        x = x.withColumn("riesgo_mortalidad_10y", F.lit(None).cast("double"))
     gap = F.when(F.col("edad_cronologica").isNotNull(),
                  F.bround(F.col("edad_biologica") - F.col("edad_cronologica"), 1))
     consent = F.coalesce(F.col("guardar"), F.lit(False))
-    return out.select(
+    return x.select(
         "request_id", (F.col("probabilidad") >= 0.5).alias("es_longevo"), "probabilidad", "edad_biologica",
         "edad_cronologica", gap.alias("gap"), "riesgo_mortalidad_10y",
         normalised_email(F.col("email"), consent).alias("email"), consent.alias("consent_save"))

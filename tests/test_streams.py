@@ -56,3 +56,10 @@ def test_scoring_stream_restart_has_no_duplicates(spark, small_dir, scratch):
     total = spark.read.parquet(os.path.join(small_dir, "prediction_requests.parquet")) \
         .select("request_id").distinct().count()
     assert n1 + rejected.select(F.countDistinct("request_id")).first()[0] == total
+    # Rule-based columns of the scored rows.
+    bad = h.filter((F.col("es_longevo") != (F.col("probabilidad") >= 0.5))
+                   | (F.col("edad_cronologica").isNull() != F.col("gap").isNull())
+                   | (F.col("edad_cronologica").isNull() != F.col("riesgo_mortalidad_10y").isNull())
+                   | (F.abs(F.col("gap") - F.bround(F.col("edad_biologica") - F.col("edad_cronologica"), 1)) > 1e-9)
+                   | (F.col("email").isNotNull() & ~F.col("consent_save")))
+    assert bad.count() == 0
