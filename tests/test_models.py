@@ -70,3 +70,11 @@ def test_relative_magnitude_has_a_floor(spark):
     df = spark.createDataFrame(rows, X.EXPLAIN_SCHEMA)
     got = {(r["id"], r["feature"]): r["relative_pct"] for r in X.with_relative_magnitude(df).collect()}
     assert got == {(1, "A"): 100.0, (1, "B"): 6.0, (2, "A"): 0.0}
+
+
+def test_pca_projection_is_centred_and_ordered(spark, small_dir):
+    cohort = load_cohort(spark, small_dir)
+    vec = U.as_vectors(U.median_standardised(cohort, S.NUMERIC, keep=["SEQN"]), S.NUMERIC, keep=["SEQN"])
+    proj = U.pca_projection(vec, 2, keep=["SEQN"]).toPandas()
+    assert abs(proj["pc1"].mean()) < 1e-9 and abs(proj["pc2"].mean()) < 1e-9
+    assert proj["pc1"].var() >= proj["pc2"].var()
