@@ -28,7 +28,7 @@ _BANDS = ("CASE WHEN edad_cronologica >= 18 AND edad_cronologica < 30 THEN '18-2
           "WHEN edad_cronologica >= 80 AND edad_cronologica < 120 THEN '80+' END")
 
 MIGRATE_HISTORY_SCHEMA_SQL = f"""{_H}
-SELECT id, created_at, es_longevo, probabilidad, edad_biologica, edad_cronologica, gap, riesgo_mortalidad_10y,
+SELECT id, CAST(created_at AS TIMESTAMP) AS created_at, es_longevo, probabilidad, edad_biologica, edad_cronologica, gap, riesgo_mortalidad_10y,
   CAST(json(features) AS MAP(VARCHAR, DOUBLE)) AS features, email, coalesce(consent_save, false) AS consent_save
 FROM h"""
 
@@ -38,7 +38,7 @@ SELECT id, consent_save, {_EMAIL_NORM} AS email_norm FROM h"""
 HISTORY_FOR_EMAIL_SQL = f"""{_H},
 k AS (SELECT {_EMAIL_NORM} AS email, * EXCLUDE (email) FROM h),
 r AS (SELECT email, CAST(row_number() OVER (PARTITION BY email ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank,
-  id, created_at, es_longevo, probabilidad, edad_biologica, edad_cronologica, gap, riesgo_mortalidad_10y
+  id, CAST(created_at AS TIMESTAMP) AS created_at, es_longevo, probabilidad, edad_biologica, edad_cronologica, gap, riesgo_mortalidad_10y
   FROM k WHERE email IS NOT NULL)
 SELECT * FROM r WHERE rank <= 50"""
 
@@ -61,7 +61,8 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * w AS bin_min, lo + (g.bin + 1
 FROM w, range({HISTORY_BINS}) g(bin) LEFT JOIN cnt ON cnt.bin = g.bin"""
 
 LATEST_PREDICTIONS_SQL = f"""{_H}
-SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank, id, created_at, es_longevo,
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank, id,
+  CAST(created_at AS TIMESTAMP) AS created_at, es_longevo,
   probabilidad, edad_biologica, gap, riesgo_mortalidad_10y FROM h ORDER BY created_at DESC, id DESC LIMIT 10"""
 
 PREDICTION_REPORT_ROWS_SQL = f"""{_H},
