@@ -94,3 +94,16 @@ def test_class_report_zero_division(spark):
     assert rows["1"]["precision"] == 0.0 and rows["1"]["f1"] == 0.0 and rows["0"]["recall"] == 1.0
     m = EV.headline_metrics(cells).first()
     assert m["precision"] == 0.0 and m["accuracy"] == 1.0
+
+
+def test_regression_view_sizes(spark):
+    data = [(i, "2017-2018" if i % 5 == 0 else "2009-2010", int(i % 7 == 0)) for i in range(1, 1201)]
+    df = spark.createDataFrame(data, "SEQN BIGINT, cycle STRING, IS_LONGEVO INT")
+    view = SM.regression_view(df, "2017-2018", 0.4, 42)
+    base = sum(1 for _, c, _ in data if c == "2017-2018")
+    old = sum(1 for _, c, y in data if c != "2017-2018" and y == 1)
+    young = sum(1 for _, c, y in data if c != "2017-2018" and y == 0)
+    assert view.count() == base + old + round(0.4 * young)
+    assert view.select("SEQN", "cycle").distinct().count() == view.count()
+    again = {r["SEQN"] for r in SM.regression_view(df.repartition(5), "2017-2018", 0.4, 42).collect()}
+    assert again == {r["SEQN"] for r in view.collect()}
