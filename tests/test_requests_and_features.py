@@ -104,3 +104,18 @@ def test_report_kind(spark):
                                 ("baseline_2017_logistic",)], "n STRING")
     assert [r[0] for r in df.select(report_kind(F.col("n"))).collect()] == \
         ["classification", "regression", "mortality", "classification"]
+
+
+def test_preparation_ignores_test_rows(spark, small_dir):
+    from cohortlab import schema as S
+    from cohortlab.plans.splits import classification_split
+
+    split = classification_split(spark, small_dir).persist()
+    fit = FE.fit_preparation(split.filter("split = 'train'"), S.NUMERIC, S.CATEGORICAL)
+    shifted = split.select(*[(F.when(F.col("split") == "test", F.col(c) * 1000 + 7).otherwise(F.col(c))).alias(c)
+                             if c in S.NUMERIC else F.col(c) for c in split.columns])
+    again = FE.fit_preparation(shifted.filter("split = 'train'"), S.NUMERIC, S.CATEGORICAL)
+    assert fit.median == again.median and fit.scale == again.scale and fit.mode == again.mode
+    frame = {r["feature"]: r for r in FE.stats_frame(spark, fit).collect()}
+    assert len(frame) == 36 and frame["RIAGENDR"]["role"] == "categorical" and frame["BMXWT"]["scale"] > 0
+    split.unpersist()
