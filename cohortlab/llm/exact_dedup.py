@@ -36,7 +36,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.octet_length("text").alias("size"), F.substring("text", 1, FIRST_BYTES).alias("digit")), "heads")
     members = saved(_split(heads, ["size", "digit"]).select("doc_id", F.col("next_node").alias("node"), "size"), "radix")
     ended = members.where(F.col("size") <= FIRST_BYTES).select("doc_id", "node")
-    open_rows = docs.join(members.where(F.col("size") > FIRST_BYTES), "doc_id")
+    open_rows = docs.join(members.where(F.col("size") > FIRST_BYTES).hint("merge"), "doc_id")
     rest = saved(open_rows.select("doc_id", "node", lower_ascii("text").alias("text")).selectExpr(
         "doc_id", "node", f"substring(text, {FIRST_BYTES + 1}) AS text"), "radix")
     width = FIRST_BYTES * WIDENING
