@@ -24,9 +24,9 @@ from cohortlab.llm.corpus import read_documents, texts
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space before a space: only there can the split at single spaces differ from the split of the whole text.
-SPACED = tuple(c + " " for c in map(chr, [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+SPACED = regex.compile(r"\s\s| \Z")
 CACHE_WORDS = 250_000
+HEAD = 5
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -50,7 +50,7 @@ class TokenAutomaton:
         self.arcs = {label: i for i, label in labels.items() if i not in special.values()}
         self.reach: dict[bytes, int] = {}
         for label in self.arcs:
-            self.reach[label[:3]] = max(self.reach.get(label[:3], 2), len(label))
+            self.reach[label[:HEAD]] = max(self.reach.get(label[:HEAD], HEAD), len(label))
         self.closed: dict[tuple[int, int], int] = {}
         self.state_of: dict[int, tuple[int, int]] = {}
         self.arc_of: dict[int, tuple[int, int]] = {}
@@ -103,36 +103,30 @@ class TokenAutomaton:
             return [whole]
         arcs, reach, follows, end = self.arcs.get, self.reach.get, self.follows, len(word)
         tokens: list[int] = []
-        starts: list[int] = []
-        dead = set()
-        before, at, stop = -1, 0, reach(word[:3], 2)
+        dead: set[int] = set()
+        before, at, stop = -1, 0, reach(word[:HEAD], HEAD)
         while at < end:
             if stop > end:
                 stop = end
             while stop > at:
                 token = arcs(word[at:stop])
-                if token is not None and stop not in dead:
-                    if before < 0:
-                        break
+                if token is not None and not (dead and stop in dead):
                     pair = before << 32 | token
-                    is_open = follows.get(pair)
-                    if is_open is None:
-                        is_open = follows[pair] = self.may_follow(before, token)
-                    if is_open:
+                    if pair not in follows:
+                        follows[pair] = before < 0 or self.may_follow(before, token)
+                    if follows[pair]:
+                        tokens.append(token)
+                        before, at = token, stop
+                        stop += reach(word[at:at + HEAD], HEAD)
                         break
                 stop -= 1
-            if stop > at:
-                tokens.append(token)
-                starts.append(at)
-                before, at = token, stop
-                stop += reach(word[at:at + 3], 2)
-            elif tokens:
+            else:
+                if not tokens:
+                    raise ValueError(f"no path for {word!r}")
                 dead.add(at)
-                tokens.pop()
-                at, stop = starts.pop(), at - 1
+                stop = at - 1
+                at -= len(self.labels[tokens.pop()])
                 before = tokens[-1] if tokens else -1
-            else:
-                raise ValueError(f"no path for {word!r}")
         return tokens
 
     def _word(self, word: str) -> bytes:
@@ -149,19 +143,22 @@ class TokenAutomaton:
         if ids is None:
             if len(self.pieces) >= CACHE_WORDS:
                 self.pieces.clear()
-            piece_ids = pack_ids(self.path(b" " + piece.encode())) if piece.isalpha() else b"".join(
-                map(self._word, WORD.findall(" " + piece)))
-            ids = self.pieces[piece] = piece_ids
+            if piece.isalpha():
+                ids = self._word(" " + piece)
+            elif piece[:-1].isalpha() and piece[-1] in ".,":
+                ids = self._word(" " + piece[:-1]) + self._word(piece[-1])
+            else:
+                ids = b"".join(map(self._word, WORD.findall(" " + piece)))
+            self.pieces[piece] = ids
         return ids
 
     def _plain(self, text: str) -> bytes:
         """Ids of a text without special tokens.  Words between single spaces are looked up as a whole."""
-        if any(pair in text for pair in SPACED) or text.endswith(" "):
+        if SPACED.search(text):
             return b"".join(map(self._word, WORD.findall(text)))
         first, *rest = text.split(" ")
-        out = list(map(self.pieces.get, rest))
-        if None in out:
-            out = [self._piece(piece) if ids is None else ids for piece, ids in zip(rest, out)]
+        known, piece_ids = self.pieces.get, self._piece
+        out = [known(piece) or piece_ids(piece) for piece in rest]
         return b"".join([*map(self._word, WORD.findall(first)), *out])
 
     def encode(self, text: str) -> bytes:
