@@ -61,8 +61,6 @@ def binomial_tail(successes: int, trials: int, rate: float) -> float:
         return 1.0
     term = math.exp(math.lgamma(trials + 1) - math.lgamma(successes + 1) - math.lgamma(trials - successes + 1)
                     + successes * math.log(rate) + (trials - successes) * math.log1p(-rate))
-    if successes > trials * rate:
-        return 1.0
     total = term
     for k in range(successes, 0, -1):
         term *= k * (1 - rate) / ((trials - k + 1) * rate)
@@ -81,7 +79,8 @@ def certified_cutoffs(good: DataFrame, limit: float = FALSE_REJECTION, error: fl
     for row in rows:
         for rule in RULES:
             for i, cut in enumerate(CUTOFFS):
-                if binomial_tail(row[f"{rule}_{i}"], row.documents, limit) <= error / tests:
+                rejected = row[f"{rule}_{i}"]
+                if rejected < limit * row.documents and binomial_tail(rejected, row.documents, limit) <= error / tests:
                     found[row.stratum, rule] = cut
                     break
     return found

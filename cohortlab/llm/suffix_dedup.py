@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import read_documents, saved
@@ -248,7 +248,10 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add kept (the remaining bytes), n_removed and n_spans (maximal removed runs) to docs."""
+    """(row, cut) for each row of docs: the row itself, and what is left of its text.
+
+    cut holds kept (the remaining bytes), n_removed and n_spans (maximal removed runs).
+    """
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def cut(text: pa.Array, found: pa.Array) -> pa.Array:
@@ -266,20 +269,31 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                           ["kept", "n_removed", "n_spans"])
 
-    joined = docs.join(spans, "doc_id", "left")
-    return joined.withColumn("cut", cut(F.col("text").cast("binary"), "spans")).select(*docs.columns, "cut.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+    return joined.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
 
 
 def removed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the removal of repeated passages takes from each document, and a digest of what it leaves."""
     docs = read_documents(spark, base_dir).select("doc_id", "text")
     return without_spans(docs, repeated_spans(docs)).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def whole_characters(data: str) -> Column:
+    """The text of UTF-8 bytes without characters that lack some of theirs."""
+
+    @F.arrow_udf("string")
+    def text(column: pa.Array) -> pa.Array:
+        return pa.array((None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()), pa.string())
+
+    return text(data)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without repeated passages; a character that a cut divides goes with the passage."""
-    cut = without_spans(docs, repeated_spans(docs))
-    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(docs.columns)
+    text = F.when(F.col("cut.n_removed") > 0, whole_characters("cut.kept")).otherwise(F.col("row.text"))
+    return without_spans(docs, repeated_spans(docs)).select(
+        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
