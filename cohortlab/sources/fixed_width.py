@@ -21,7 +21,7 @@ MORTALITY_FIELDS = [
 
 def _field(record, start: int, width: int, dtype: str):
     text = F.trim(F.substring(record, start, width))
-    return F.when(text == "", F.lit(None)).otherwise(text).try_cast(dtype)
+    return F.when(text.rlike(r"^[0-9]+$"), text).try_cast(dtype)
 
 
 def cycle_from_file_name(name_col) -> F.Column:
@@ -33,7 +33,7 @@ def parse_mortality_lines(lines: DataFrame, record_col: str = "record",
                           file_col: str = "file_name") -> DataFrame:
     """Typed mortality rows tagged with their cycle; blank lines are skipped."""
     rec = F.col(record_col)
-    kept = lines.filter(rec.isNotNull() & (F.trim(rec) != ""))
+    kept = lines.filter(rec.isNotNull() & rec.rlike(r"[^ \t\r]"))
     fields = {name: _field(rec, start, width, dtype).alias(name)
               for name, start, width, dtype in MORTALITY_FIELDS}
     return kept.select(fields["SEQN"], cycle_from_file_name(F.col(file_col)).alias("cycle"),
