@@ -14,7 +14,7 @@ from cohortlab.operators import learn as L
 from cohortlab.operators import sampling as SM
 from cohortlab.operators.cohort import classification_view
 from cohortlab.plans.common import load_cohort, load_mortality_cohort
-from cohortlab.session import shared_dir
+from cohortlab.session import dataset_dir, shared_dir
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -23,8 +23,8 @@ DRAWS = 30
 BASELINE_DRAWS = 12
 
 
-def models_root(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/models"
+def models_root(spark: SparkSession, base_dir: str) -> str:
+    return f"{dataset_dir(spark, base_dir)}/models"
 
 
 def _version() -> str:
@@ -65,8 +65,8 @@ def _report(title: str, trained: L.TrainedModel, lines: list[tuple[str, float |
     return out
 
 
-def _persist(spark, name: str, trained: L.TrainedModel, report: list[str], root: str | None) -> str:
-    path = f"{root or models_root(spark)}/{name}/{_version()}"
+def _persist(spark, base_dir: str, name: str, trained: L.TrainedModel, report: list[str], root: str | None) -> str:
+    path = f"{root or models_root(spark, base_dir)}/{name}/{_version()}"
     L.save_artifact(trained, path, report)
     return path
 
@@ -75,7 +75,7 @@ def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int =
                                folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree longevity classifier on the augmented classification view."""
     shared_dir(spark)  # iterative tree training checkpoints its lineage there
-    root = root or models_root(spark)
+    root = root or models_root(spark, base_dir)
     df = stratified_with_folds(classification_view(load_cohort(spark, base_dir)), S.TARGET, folds).persist()
     try:
         task = L.Task(S.TARGET, S.NUMERIC, S.CATEGORICAL, "classification",
@@ -88,7 +88,7 @@ def train_longevity_classifier(spark: SparkSession, base_dir: str, draws: int =
         df.unpersist()
     m = trained.metrics
     rows = [("cv_best_f1", trained.cv_score), ("test_accuracy", m["accuracy"]), ("test_f1", m["f1"])]
-    _persist(spark, "longevity", trained,
+    _persist(spark, base_dir, "longevity", trained,
              _report("CLASSIFICATION REPORT - longevity, augmented view", trained,
                      [("Best F1 (CV train)", trained.cv_score), ("Accuracy (test)", m["accuracy"]),
                       ("F1-score (test)", m["f1"])]), root)
@@ -99,7 +99,7 @@ def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAW
                            folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted-tree biological-age regressor on the age-balanced regression view."""
     shared_dir(spark)  # iterative tree training checkpoints its lineage there
-    root = root or models_root(spark)
+    root = root or models_root(spark, base_dir)
     view = SM.regression_view(load_cohort(spark, base_dir), S.BASE_CYCLE, 0.4, SEED)
     df = random_with_folds(view, folds).persist()
     try:
@@ -112,7 +112,7 @@ def train_bioage_regressor(spark: SparkSession, base_dir: str, draws: int = DRAW
     m = trained.metrics
     rows = [("cv_best_mae", trained.cv_score), ("test_mae", m["mae"]), ("test_rmse", m["rmse"]),
             ("test_r2", m["r2"])]
-    _persist(spark, "bioage", trained,
+    _persist(spark, base_dir, "bioage", trained,
              _report("REGRESSION REPORT - biological age, balanced view", trained,
                      [("Best MAE (CV train)", trained.cv_score), ("MAE (test)", m["mae"]),
                       ("RMSE (test)", m["rmse"]), ("R2 (test)", m["r2"])]), root)
@@ -123,7 +123,7 @@ def train_mortality_classifier(spark: SparkSession, base_dir: str, draws: int =
                                folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Ten-year mortality classifier on the eleven always-asked form features."""
     shared_dir(spark)  # iterative tree training checkpoints its lineage there
-    root = root or models_root(spark)
+    root = root or models_root(spark, base_dir)
     cohort = load_mortality_cohort(spark, base_dir)
     df = stratified_with_folds(cohort, "murio_10y", folds).persist()
     try:
@@ -137,7 +137,7 @@ def train_mortality_classifier(spark: SparkSession, base_dir: str, draws: int =
     rows = [("cv_best_auc", trained.cv_score)] + [(f"test_{k}", m[k]) for k in
                                                    ("accuracy", "precision", "recall", "f1", "auc",
                                                     "tn", "fp", "fn", "tp")]
-    _persist(spark, "mortality", trained,
+    _persist(spark, base_dir, "mortality", trained,
              _report("MORTALITY REPORT - ten-year horizon, eleven form features", trained,
                      [("ROC-AUC (CV train)", trained.cv_score), ("ROC AUC (test)", m["auc"]),
                       ("Accuracy (test)", m["accuracy"]), ("Precision (test)", m["precision"]),
@@ -158,7 +158,7 @@ def _baseline_numeric():
 def train_baseline_logistic(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Class-balanced logistic regression of the 2017-2018 baseline study."""
     shared_dir(spark)  # iterative tree training checkpoints its lineage there
-    root = root or models_root(spark)
+    root = root or models_root(spark, base_dir)
     df = SM.stratified_split(_baseline_input(spark, base_dir), S.TARGET, ["SEQN"], TEST_FRACTION, SEED).persist()
     try:
         counts = {int(r[S.TARGET]): int(r["n_class"]) for r in
@@ -171,7 +171,7 @@ def train_baseline_logistic(spark: SparkSession, base_dir: str, root: str | None
         df.unpersist()
     m = trained.metrics
     rows = [(f"test_{k}", m[k]) for k in ("accuracy", "precision", "recall", "f1", "auc", "tn", "fp", "fn", "tp")]
-    _persist(spark, "baseline_logistic", trained,
+    _persist(spark, base_dir, "baseline_logistic", trained,
              _report("LOGISTIC REGRESSION - 2017-2018 strict join", trained,
                      [(k, m[k]) for k in ("accuracy", "precision", "recall", "f1")] + [("roc_auc (test)", m["auc"])]),
              root)
@@ -182,7 +182,7 @@ def train_baseline_boosted(spark: SparkSession, base_dir: str, draws: int = BASE
                            folds: int = FOLDS, root: str | None = None, space: dict | None = None) -> DataFrame:
     """Boosted classifier and age regressor of the 2017-2018 baseline study."""
     shared_dir(spark)  # iterative tree training checkpoints its lineage there
-    root = root or models_root(spark)
+    root = root or models_root(spark, base_dir)
     base = _baseline_input(spark, base_dir).withColumn("cycle", F.lit(S.BASELINE_CYCLE))
     numeric, categorical = _baseline_numeric(), S.BASELINE_CATEGORICAL
     cands = L.draw_candidates(space or L.BASELINE_BOOSTING_SPACE, draws, SEED)
@@ -195,7 +195,7 @@ def train_baseline_boosted(spark: SparkSession, base_dir: str, draws: int = BASE
     finally:
         df.unpersist()
     m = clf.metrics
-    _persist(spark, "baseline_classifier", clf,
+    _persist(spark, base_dir, "baseline_classifier", clf,
              _report("BOOSTED CLASSIFIER - 2017-2018 baseline", clf,
                      [("Accuracy (test)", m["accuracy"]), ("F1 (test)", m["f1"]), ("ROC AUC (test)", m["auc"])]), root)
     out.append(L.metrics_frame(spark, "classifier", [("test_accuracy", m["accuracy"]), ("test_f1", m["f1"]),
@@ -208,7 +208,7 @@ def train_baseline_boosted(spark: SparkSession, base_dir: str, draws: int = BASE
     finally:
         df.unpersist()
     m = reg.metrics
-    _persist(spark, "baseline_regressor", reg,
+    _persist(spark, base_dir, "baseline_regressor", reg,
              _report("BOOSTED REGRESSOR - 2017-2018 baseline", reg,
                      [("MAE (test)", m["mae"]), ("RMSE (test)", m["rmse"]), ("R2 (test)", m["r2"])]), root)
     out.append(L.metrics_frame(spark, "regressor", [("test_mae", m["mae"]), ("test_rmse", m["rmse"]),

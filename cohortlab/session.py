@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,21 +40,25 @@ def build_session(master: str | None = None, app_name: str = "cohortlab",
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints, stream state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has none
-    (a local run or a test) is a fresh local folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session without one
+    gets a fresh local folder, as other machines could not see it.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = tempfile.mkdtemp(prefix="cohortlab-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def dataset_dir(spark: SparkSession, base_dir: str) -> str:
+    """Sub-folder of the shared folder for what belongs to one landed data set: its models, history and quarantine."""
+    return f"{shared_dir(spark)}/data-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared folder for one job's outputs."""
-    import uuid
-
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,9 +20,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def history_stream(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(PREDICTION_HISTORY_SCHEMA)
-            .option("pathGlobFilter", "prediction_history*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base_dir))
+            .parquet(f"{base_dir}/prediction_history*.parquet"))
 
 
 def run_dashboard_stream(spark: SparkSession, base_dir: str, checkpoint: str, result_path: str,

@@ -16,15 +16,14 @@ from cohortlab.operators import scoring as SC
 from cohortlab.operators.contract import load_contract
 from cohortlab.plans.serving import load_served
 from cohortlab.session import scratch_path
-from cohortlab.sources.tables import PREDICTION_REQUESTS_SCHEMA, component_exists, read_table
+from cohortlab.sources.tables import PREDICTION_HISTORY_SCHEMA, PREDICTION_REQUESTS_SCHEMA, component_exists, read_table
 
 
 def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The landed request files of ``base_dir`` as a streaming source."""
     return (spark.readStream.schema(PREDICTION_REQUESTS_SCHEMA)
-            .option("pathGlobFilter", "prediction_requests*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base_dir))
+            .parquet(f"{base_dir}/prediction_requests*.parquet"))
 
 
 def _processed_ids(spark: SparkSession, history_path: str, quarantine_path: str) -> DataFrame | None:
@@ -43,7 +42,12 @@ def _processed_ids(spark: SparkSession, history_path: str, quarantine_path: str)
 
 def run_scoring_stream(spark: SparkSession, base_dir: str, checkpoint: str, history_path: str,
                        quarantine_path: str, root: str | None = None, available_now: bool = True):
-    """Start (or resume) the scoring stream; returns the streaming query handle."""
+    """Start (or resume) the scoring stream; returns the streaming query handle.
+
+    The history table exists from the start, also when no request turns out valid.
+    """
+    if not component_exists(spark, history_path):
+        spark.createDataFrame([], PREDICTION_HISTORY_SCHEMA).write.parquet(history_path)
     contract = load_contract(read_table(spark, base_dir, "feature_contract"))
     models = load_served(spark, base_dir, root)
 

@@ -38,6 +38,26 @@ def test_dashboard_stream_restart_gives_the_batch_row(spark, small_dir, scratch)
     assert abs(got["edad_biologica_promedio"] - want["edad_biologica_promedio"]) < 1e-9
 
 
+def test_dashboard_stream_reads_a_folder_table_and_files_added_before_a_restart(spark, small_dir, scratch):
+    whole = spark.read.parquet(os.path.join(small_dir, "prediction_history.parquet"))
+    folder = os.path.join(scratch, "prediction_history.parquet")
+    ckpt, out = os.path.join(scratch, "ckpt"), os.path.join(scratch, "kpis")
+    for part in (0, 1):
+        whole.filter(F.col("id") % 2 == part).repartition(2).write.mode("append").parquet(folder)
+        dashboard_stream.run_dashboard_stream(spark, scratch, ckpt, out).awaitTermination()
+        seen = spark.read.parquet(out).first()["total_predicciones"]
+        assert seen == whole.filter(F.col("id") % 2 <= part).select("id").distinct().count()
+
+
+def test_scoring_stream_without_valid_requests_returns_no_rows(spark, small_dir, scratch):
+    # Made-up payloads that no contract accepts, landed as a folder of part files.
+    folder = os.path.join(scratch, "landing")
+    shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("prediction_requests*"))
+    spark.read.parquet(os.path.join(small_dir, "prediction_requests.parquet")).limit(20).withColumn(
+        "payload", F.lit("{broken")).repartition(2).write.parquet(os.path.join(folder, "prediction_requests.parquet"))
+    assert scoring_stream.stream_score_requests(spark, folder).count() == 0
+
+
 def test_scoring_stream_restart_has_no_duplicates(spark, small_dir, scratch):
     folder = _landing(scratch, small_dir, "prediction_requests")
     ckpt = os.path.join(scratch, "ckpt")
