@@ -193,13 +193,16 @@ def default_vocabulary() -> str:
 
 
 def encode(text: str | Column, vocabulary: str) -> Column:
-    """Token ids of a text as little-endian unsigned 32-bit integers; null counts as empty."""
+    """Token ids of a text as little-endian unsigned 32-bit integers; null counts as empty.
+
+    Declared nondeterministic so that Spark keeps one evaluation when several columns build on the ids.
+    """
 
     @F.arrow_udf("binary")
     def ids(column: pa.Array) -> pa.Array:
         return pa.array(map(automaton(vocabulary).encode, texts(column)), pa.binary())
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: str | Column, vocabulary: str) -> Column:
