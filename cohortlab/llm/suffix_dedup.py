@@ -227,22 +227,23 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                     pa.array(windows.astype(np.int32))], ["anchor", "content", "doc_id", "start", "windows"])
 
     found = saved(texts.mapInArrow(scan, STRETCHES), "stretches")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed"))
-    hits = saved(found.join(shared.where("places > 1").drop("places"), "anchor"), "hits")
+    shared = saved(found.groupBy("anchor").agg(
+        F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")).where("places > 1"), "anchors")
+    hits = saved(found.join(shared.drop("places"), "anchor"), "hits")
 
-    contents = hits.where("mixed").groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
+    contents = saved(hits.where("mixed").groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")), "contents")
     wanted = contents.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "at.start", "at.windows")).alias("found"))
     pieces = texts.join(wanted, "doc_id").select("text", F.explode("found").alias("x")).selectExpr(
         "x.anchor", "x.content", "x.windows", f"substring(text, x.start + 1, x.windows + {length - 1}) AS piece")
     compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _compare(batches, length), "anchor long, content long, first int, end int")
-    runs = compared.join(contents.where("copies = 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    singles = contents.where("copies = 1").select("anchor", "content", "at.doc_id", "at.start")
 
     whole = hits.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     covered = hits.where("NOT mixed").select("doc_id", "start", "windows").union(whole.select("doc_id", "start", "windows"))
     spans = covered.selectExpr("doc_id", "start AS first", f"start + windows + {length - 1} AS end").union(
-        hits.where("mixed").join(runs, ["anchor", "content"]).selectExpr(
+        compared.join(singles, ["anchor", "content"]).selectExpr(
             "doc_id", "start + first AS first", f"start + end + {length - 1} AS end"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
