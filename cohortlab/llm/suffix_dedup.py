@@ -95,6 +95,13 @@ def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[list[int], lis
         yield ids, offsets, parts
 
 
+def _first_of_equals(places: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """For each place, the first one of its run of equal keys."""
+    opens = np.ones(len(places), bool)
+    opens[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return places[np.maximum.accumulate(np.where(opens, np.arange(len(places)), 0))]
+
+
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order of their first depth bytes, and which of them share those bytes with the one before.
 
@@ -111,19 +118,21 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     chosen = np.flatnonzero(smaller)
     chosen = chosen[np.argsort(words[chosen], kind="stable")]
     tied, depth_done = np.arange(len(chosen)), 0
-    rank = np.r_[0, np.cumsum(words[chosen][1:] != words[chosen][:-1])][:len(chosen)]
+    rank = _first_of_equals(tied, words[chosen])
     while depth_done + 8 < depth:
         same = rank[tied][1:] == rank[tied][:-1]
         tied = tied[np.r_[same, False] | np.r_[False, same]] if len(tied) > 1 else tied[:0]
         if not len(tied):
             break
         depth_done += 8
-        key = words[chosen[tied] + depth_done]
-        order = np.lexsort((key, rank[tied]))
-        old, key = rank[tied], key[order]
-        chosen[tied] = chosen[tied][order]
-        steps = np.r_[True, (old[1:] != old[:-1]) | (key[1:] != key[:-1])]
-        rank[tied] = tied[np.maximum.accumulate(np.where(steps, np.arange(len(tied)), 0))]
+        group, key = rank[tied], words[chosen[tied] + depth_done]
+        splits = np.zeros(len(chosen), bool)
+        splits[group[1:][(group[1:] == group[:-1]) & (key[1:] != key[:-1])]] = True
+        moved = splits[group]
+        at, group, key = tied[moved], group[moved], key[moved]
+        order = np.lexsort((key, group))
+        chosen[at] = chosen[at][order]
+        rank[at] = _first_of_equals(at, group, key[order])
 
     heads = np.bincount(text, minlength=256)
     direct = np.bincount(text[chosen], minlength=256)
@@ -154,12 +163,10 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         order[tail[byte]:tail[byte] + direct[byte]] = chosen[first_direct[byte]:first_direct[byte] + direct[byte]]
         induce(order[tail[byte]:tail[byte] + direct[byte]])
 
-    alike = np.arange(1, n)
-    for at in range(0, depth - 7, 8):
-        alike = alike[words[order[alike - 1] + at] == words[order[alike] + at]]
-    if depth % 8:
-        at = depth - 8
-        alike = alike[words[order[alike - 1] + at] == words[order[alike] + at]]
+    alike, before, after = np.arange(1, n), order[:-1], order[1:]
+    for at in (depth - 8, *range(0, depth - 8, 8)):
+        equal = words[before + at] == words[after + at]
+        alike, before, after = alike[equal], before[equal], after[equal]
     common = np.zeros(n, bool)
     common[alike] = True
     return order, common
