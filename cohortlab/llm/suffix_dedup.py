@@ -5,6 +5,9 @@ windows have equal anchors, so windows are compared only within the group of the
 windows with the same anchor travel together as one stretch of text.  Stretches whose text is the same
 need no further look; the texts of the others are sorted by suffix, and windows whose suffixes lie side
 by side with a common prefix of at least ``length`` bytes are repeated.
+
+A phrase that very many documents use in different surroundings can make one anchor group too large for a
+task.  Such crowded groups are dealt out by window instead, so that any number of tasks shares them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 18
 SORT_BYTES = 1 << 21
+CROWDED_TEXTS = 4096
 SEPARATOR = b"\xff"
 STRETCHES = "anchor long, content long, doc_id long, start int, windows int"
 
@@ -214,11 +218,30 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield flush()
 
 
-def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def _repeated_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
+    """What _compare finds, by counting windows instead of sorting the texts of an anchor in one task."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                anchor, content, count, piece = (column.to_pylist() for column in batch.slice(at, 1024).columns)
+                firsts = np.concatenate([np.arange(n, dtype=np.int32) for n in count])
+                digests = [xxhash.xxh3_128_digest(text[i:i + length]) for text, n in zip(piece, count) for i in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(anchor, count)), pa.array(np.repeat(content, count)), pa.array(firsts),
+                     pa.array(digests, pa.binary())], ["anchor", "content", "first", "digest"])
+
+    dealt = saved(pieces.mapInArrow(windows, "anchor long, content long, first int, digest binary"), "windows")
+    repeated = dealt.groupBy("digest").agg(F.count("*").alias("places")).where("places > 1")
+    return dealt.join(repeated, "digest", "left_semi").selectExpr("anchor", "content", "first", "first + 1 AS end")
+
+
+def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts: int = CROWDED_TEXTS) -> DataFrame:
     """(doc_id, spans): byte spans of each document that are covered by passages occurring elsewhere too.
 
     A passage is any string of length bytes that also starts at another place of the corpus, the same
-    document included.  Spans may overlap; documents without any are left out.
+    document included.  Spans may overlap; documents without any are left out.  An anchor with more than
+    crowded_texts different texts is compared by window; the result is the same.
     """
     texts = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}").select("doc_id", F.col("text").cast("binary"))
 
@@ -240,11 +263,17 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     contents = saved(hits.where("mixed").groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")), "contents")
-    wanted = contents.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "at.start", "at.windows")).alias("found"))
-    pieces = texts.join(wanted, "doc_id").select("text", F.explode("found").alias("x")).selectExpr(
-        "x.anchor", "x.content", "x.windows", f"substring(text, x.start + 1, x.windows + {length - 1}) AS piece")
-    compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    crowds = saved(contents.groupBy("anchor").agg(F.count("*").alias("texts")).where(f"texts > {crowded_texts}").select("anchor"), "crowds")
+
+    def pieces(of: DataFrame) -> DataFrame:
+        wanted = of.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "at.start", "at.windows")).alias("found"))
+        return texts.join(wanted, "doc_id").select("text", F.explode("found").alias("x")).selectExpr(
+            "x.anchor", "x.content", "x.windows", f"substring(text, x.start + 1, x.windows + {length - 1}) AS piece")
+
+    compared = pieces(contents.join(crowds, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _compare(batches, length), "anchor long, content long, first int, end int")
+    if not crowds.isEmpty():
+        compared = compared.union(_repeated_in_crowds(pieces(contents.join(crowds, "anchor", "left_semi")), length))
     singles = contents.where("copies = 1").select("anchor", "content", "at.doc_id", "at.start")
 
     whole = hits.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")

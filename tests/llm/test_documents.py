@@ -99,6 +99,13 @@ def test_repeated_passages_are_cut_byte_by_byte(docs):
         assert (row.n_removed, row.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_crowded_anchors_give_the_same_cuts(docs):
+    cuts = [suffix_dedup.without_spans(docs, suffix_dedup.repeated_spans(docs, crowded_texts=texts)).select("row.doc_id", "cut.*")
+            for texts in (1, suffix_dedup.CROWDED_TEXTS)]
+    alone, together = ({r.doc_id: r for r in cut.collect()} for cut in cuts)
+    assert alone == together and any(r.n_removed for r in alone.values())
+
+
 def test_packing_places_every_token_once(docs):
     packed = packing.pack_documents(docs.sparkSession, docs, "").toPandas().sort_values(["sequence_id", "offset"])
     ends = packed.groupby("sequence_id").length.cumsum()
