@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from cohortlab.session import scratch_path
 
 
+BATCH_BYTES = 4 << 20
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents under base_dir.
+
+    Texts differ much in length, so the session's Arrow batches are limited by bytes, not by rows alone.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
