@@ -103,11 +103,13 @@ def toxicity(text: str | Column, model: tuple[np.ndarray, float]) -> Column:
     known = dict(zip(used.tolist(), weights[used].tolist()))
 
     @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def one(text: str) -> float:
             found = {b for w in words(text) for b in _buckets(w)}
             return _chance(bias + _weight(len(found)) * sum(known[b] for b in sorted(found & known.keys())))
-        return pa.array(map(one, texts(column)), pa.float64())
+        for column in columns:
+            yield pa.array(map(one, texts(column)), pa.float64())
+        _buckets.cache_clear()  # the worker lives on and serves later stages
 
     return score(text)
 
