@@ -1,8 +1,11 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-For each rule and language, every cutoff is tested on documents labelled as good: an exact binomial
-bound must show that it rejects at most FALSE_REJECTION of them.  The bounds hold for all tests at once.
-The strictest cutoff that passes is used; a rule without one is not applied to that language.
+For each rule and language, cutoffs are tested on documents labelled as good, from the loosest to the
+strictest and up to the first that fails: an exact binomial bound must show that few of them are rejected.
+As a later cutoff is only tried when all before it passed, the rules and languages alone share the error.
+The share that may be rejected is FALSE_REJECTION, or where a language has too few good documents to prove
+that, the least share they can prove, up to MOST_FALSE_REJECTION.  With four languages this takes 286 good
+documents in a language; the rules are not applied to one with fewer.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from cohortlab.llm.corpus import read_documents, read_labels, saved
 SPACE = r"[\\x20\\x09-\\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 FALSE_REJECTION = 0.002
+MOST_FALSE_REJECTION = 0.02
 ERROR = 0.05
 RULES = {
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
@@ -70,19 +74,27 @@ def binomial_tail(successes: int, trials: int, rate: float) -> float:
     return min(total, 1.0)
 
 
-def certified_cutoffs(good: DataFrame, limit: float = FALSE_REJECTION, error: float = ERROR) -> dict[tuple[str, str], float]:
+def provable_limit(documents: int, error: float) -> float:
+    """The least share, FALSE_REJECTION or more, that so many documents can prove if none is rejected."""
+    return max(FALSE_REJECTION, -math.expm1(math.log(error) / documents) * (1 + 1e-9))
+
+
+def certified_cutoffs(good: DataFrame, error: float = ERROR) -> dict[tuple[str, str], float]:
     """The strictest certified cutoff for each (stratum, rule); good has a stratum and the rules' values."""
     over = [F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
     rows = good.groupBy("stratum").agg(F.count("*").alias("documents"), *over).collect()
-    tests = len(rows) * len(RULES) * len(CUTOFFS)
     found = {}
     for row in rows:
+        each = error / (len(rows) * len(RULES))
+        limit = provable_limit(row.documents, each)
+        if limit > MOST_FALSE_REJECTION:
+            continue
         for rule in RULES:
-            for i, cut in enumerate(CUTOFFS):
+            for i, cut in reversed(list(enumerate(CUTOFFS))):
                 rejected = row[f"{rule}_{i}"]
-                if rejected < limit * row.documents and binomial_tail(rejected, row.documents, limit) <= error / tests:
-                    found[row.stratum, rule] = cut
+                if rejected >= limit * row.documents or binomial_tail(rejected, row.documents, limit) > each:
                     break
+                found[row.stratum, rule] = cut
     return found
 
 

@@ -134,6 +134,13 @@ def test_binomial_tail_is_exact():
     assert quality.binomial_tail(1, 3, 0.1) == pytest.approx(0.9 ** 3 + 3 * 0.1 * 0.9 ** 2)
 
 
+def test_cutoffs_are_certified_on_a_few_hundred_good_documents(spark):
+    """Each language gets a cutoff above the values of its good documents, but not one with too few of them."""
+    good = spark.range(1300).selectExpr("CASE WHEN id < 900 THEN 'a' WHEN id < 1200 THEN 'b' ELSE 'c' END AS stratum",
+                                        *(f"id % 5 / 100 AS {rule}" for rule in quality.RULES))
+    assert quality.certified_cutoffs(good) == {(s, rule): 0.04 for s in "ab" for rule in quality.RULES}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(empty).count() == 0
