@@ -2,7 +2,8 @@
 
 Texts become hashed counts of one to three characters, weighted by how few documents use them.
 Document counts come from all documents that may be learnt from; the classifier is fitted on at most
-ROWS_PER_LANGUAGE of them for each language, and a temperature is fitted on rows kept apart.
+ROWS_PER_LANGUAGE of them for each language, and a temperature is fitted on every fifth row of each
+language, which the classifier does not see.
 """
 
 from __future__ import annotations
@@ -93,9 +94,10 @@ def fit_languages(docs: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> LanguageMod
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("row", "lang", "text")
     table = sorted(picked.mapInArrow(features, "row int, lang string, at binary, weight binary").collect())
     languages = sorted({r.lang for r in table})
-    samples = [(languages.index(r.lang), np.frombuffer(r["at"], "<u2").astype(np.int64),
-                np.frombuffer(r.weight, "<f4").astype(float)) for r in table]
-    apart, taught = samples[::5], [s for i, s in enumerate(samples) if i % 5]
+    apart, taught = [], []
+    for r in table:
+        (taught if r.row % 5 else apart).append((languages.index(r.lang), np.frombuffer(r["at"], "<u2").astype(np.int64),
+                                                 np.frombuffer(r.weight, "<f4").astype(float)))
     model = SparseLinear(BUCKETS, len(languages), rate=0.1, l1=0.5, l2=0.5)
     for _ in range(PASSES):
         for label, at, values in taught:

@@ -11,6 +11,15 @@ def test_languages_of_held_out_documents(spark, mid_dir):
     assert found.join(truth, "doc_id").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97
 
 
+def test_every_one_of_five_languages_is_learnt(spark):
+    # Made-up languages: each has letters of its own.
+    letters = ["abc", "def", "ghi", "jkl", "mno"]
+    rows = [(5 * i + k, " ".join(own[(i + j) % 3] * (1 + j % 3) for j in range(12)), own)
+            for i in range(40) for k, own in enumerate(letters)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"))
+    assert [model.predict(f"{own} {own[::-1]}")[0] for own in letters] == letters
+
+
 def test_a_text_without_letters_has_no_language():
     model = language_id.LanguageModel(["en"], None, None, None)
     assert [model.predict(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
