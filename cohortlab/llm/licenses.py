@@ -9,6 +9,7 @@ shared word comes too late for enough others to follow, are left out before word
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from cohortlab.llm.corpus import read_documents
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 CONTAINMENT = 0.8
+#: Notices of different licenses begin with either verb, so it does not tell them apart.
+VERBS = ("licensed", "released")
 TEMPLATES = {
     "agpl-3.0": "licensed under the gnu affero general public license version 3",
     "apache-2.0": "licensed under the apache license version 2 0",
@@ -39,7 +42,7 @@ def _words(text: str) -> str:
     return f"filter(split(lower({text}), '{BETWEEN_WORDS}'), w -> w != '')".replace("\\", "\\\\")
 
 
-def _array(words: list[str]) -> str:
+def _array(words: Iterable[str]) -> str:
     return "array(" + ", ".join(f"'{w}'" for w in words) + ")"
 
 
@@ -62,7 +65,11 @@ def phrase_places() -> str:
 
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, label, containment) of the best templates of each line that holds enough words of one."""
+    """(doc_id, label, containment) of all templates of which a line holds enough words.
+
+    A template is left out where a better match in the same line has all its words but the verb, as version 2
+    of a license has when the line names version 3.
+    """
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
     vocabulary = sorted({w for words in sets.values() for w in words})
     used = with_words(docs).select(F.explode(F.expr(f"array_intersect({_array(vocabulary)}, words)")).alias("word"))
@@ -84,11 +91,12 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     table = docs.sparkSession.range(1).select(F.inline(F.expr("array(" + ", ".join(prefixes) + ")")))
     met = lines.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word")).join(F.broadcast(table), "word")
     met = met.where("1 + least(size(template) - 1 - place, size(held) - 1 - at) + least(place, at) >= needed")
-    shared = met.withColumn("shared", F.expr("size(array_intersect(template, held))")).where("shared >= needed")
+    shared = met.withColumn("shared", F.expr("array_intersect(template, held)")).where("size(shared) >= needed")
     found = shared.groupBy("doc_id", "line").agg(F.collect_set(
-        F.expr("struct(shared / size(template) AS containment, label)")).alias("found"))
-    best = found.select("doc_id", F.expr("inline(filter(found, x -> x.containment = array_max(found).containment))"))
-    return best.groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
+        F.expr("struct(size(shared) / size(template) AS containment, label, shared)")).alias("found"))
+    better = f"y.containment > x.containment AND size(array_except(array_except(x.shared, {_array(VERBS)}), y.shared)) = 0"
+    kept = found.select("doc_id", F.expr(f"inline(filter(found, x -> NOT exists(found, y -> {better})))"))
+    return kept.groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -124,6 +124,19 @@ def test_license_phrases_and_templates(docs):
     assert licenses.template_matches(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def _labels(spark, notices):
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id INT, text STRING")
+    found = {(r.doc_id, r.label) for r in licenses.template_matches(rows).collect()}
+    return [{label for doc_id, label in found if doc_id == i} for i in range(len(notices))]
+
+
+def test_every_notice_of_a_line_is_found(spark):
+    assert _labels(spark, [
+        "Licensed under the Apache License, Version 2.0. Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "Licensed under the GNU General Public License, version 3", "Released under the Apache License, Version 2.0",
+    ]) == [{"apache-2.0", "mit-text"}, {"gpl-3.0"}, {"apache-2.0"}]
+
+
 def test_repeated_words_and_lines(spark):
     rows = spark.createDataFrame([(1, "a b c x a b c\nq\nq\n \n "), (2, None), (3, "a a a a")], "doc_id INT, text STRING")
     got = {r.doc_id: (r.n_words, r.n_dup_lines, r.n_repeat_words) for r in quality.measured(rows).collect()}
