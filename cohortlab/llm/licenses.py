@@ -1,6 +1,7 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with notice templates.
 
-A line matches a template when it holds at least CONTAINMENT of the template's words.  Words are
+A line matches a template when it holds at least CONTAINMENT of the template's words.  So does
+a run of words over line breaks that is as long as the template, for notices that are wrapped.  Words are
 ordered by how many documents use them, rarest first.  A matching line must then share one of the
 template's first few words, which leaves few candidates; lines that are too short, or whose first
 shared word comes too late for enough others to follow, are left out before words are compared.
@@ -65,9 +66,9 @@ def phrase_places() -> str:
 
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                      containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, label, containment) of all templates of which a line holds enough words.
+    """(doc_id, label, containment) of all templates of which a line, or a run of words over line breaks, holds enough words.
 
-    A template is left out where a better match in the same line has all its words but the verb, as version 2
+    A template is left out where a better match in the same place has all its words but the verb, as version 2
     of a license has when the line names version 3.
     """
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
@@ -80,22 +81,38 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     for label, words in sets.items():
         words = sorted(words, key=rank.__getitem__)
         needed = math.ceil(containment * len(words) - 1e-9)
-        prefixes += [f"struct('{word}' AS word, '{label}' AS label, {place} AS place, {needed} AS needed, {_array(words)} AS template)"
+        prefixes += [f"struct('{word}' AS word, '{label}' AS label, {place} AS place, {needed} AS needed, {_array(words)} AS template, {len(templates[label].split())} AS length)"
                      for place, word in enumerate(words[:len(words) - needed + 1])]
     rare = _array(sorted({p.split("'")[1] for p in prefixes}, key=rank.__getitem__))
     shortest = min(math.ceil(containment * len(words) - 1e-9) for words in sets.values())
-    lines = with_words(docs).where(f"arrays_overlap(words, {rare})").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("doc_id", "line", F.expr(f"array_intersect({_array(order)}, {_words('text')})").alias("held")).where(
-        f"size(held) >= {shortest}")
+    longest = max(len(text.split()) for text in templates.values())
+    lines = with_words(docs).where(f"arrays_overlap(words, {rare})").select("doc_id", F.expr(
+        f"filter(transform(split(text, '\\n'), l -> {_words('l')}), l -> size(l) > 0)").alias("lines"))
+    lines = lines.select("doc_id", F.expr(f"transform(lines, l -> array_intersect({_array(order)}, l))").alias("held"),
+                         F.expr(f"transform(lines, l -> slice(l, 1, {longest}))").alias("heads"),
+                         F.expr(f"transform(lines, l -> slice(reverse(l), 1, {longest}))").alias("tails"))
+    before = f"slice(flatten(reverse(slice(tails, greatest(i - {longest}, 0) + 1, least(i, {longest})))), 1, {longest})"
+    after = f"slice(flatten(slice(heads, i + 1, {longest})), 1, {longest})"
+    # What one of the two lines matches alone is no match of its own over their break, but may be a better one.
+    over = (f"named_struct('held', array_intersect({_array(order)}, concat({before}, {after})), "
+            f"'alone', array(held[i - 1], h), 'before', reverse({before}), 'after', {after})")
+    none = "CAST(array() AS ARRAY<STRING>)"
+    whole = f"named_struct('held', h, 'alone', CAST(array() AS ARRAY<ARRAY<STRING>>), 'before', {none}, 'after', {none})"
+    blocks = f"flatten(transform(held, (h, i) -> CASE WHEN i > 0 THEN array({whole}, {over}) ELSE array({whole}) END))"
+    lines = lines.select("doc_id", F.posexplode(F.expr(blocks)).alias("block", "of")).select(
+        "doc_id", "block", "of.*").where(f"size(held) >= {shortest}")
     table = docs.sparkSession.range(1).select(F.inline(F.expr("array(" + ", ".join(prefixes) + ")")))
-    met = lines.select("doc_id", "line", "held", F.posexplode("held").alias("at", "word")).join(F.broadcast(table), "word")
+    met = lines.select("*", F.posexplode("held").alias("at", "word")).join(F.broadcast(table), "word")
     met = met.where("1 + least(size(template) - 1 - place, size(held) - 1 - at) + least(place, at) >= needed")
-    shared = met.withColumn("shared", F.expr("array_intersect(template, held)")).where("size(shared) >= needed")
-    found = shared.groupBy("doc_id", "line").agg(F.collect_set(
-        F.expr("struct(size(shared) / size(template) AS containment, label, shared)")).alias("found"))
+    runs = ("transform(filter(sequence(1, size(before)), s -> s > size(before) + 1 - length AND array_contains(template, before[s - 1])), "
+            "s -> array_intersect(template, slice(concat(before, after), s, length)))")
+    most = f"array_max(transform({runs}, x -> struct(size(x) AS size, x AS words))).words"
+    shared = met.withColumn("shared", F.expr(f"CASE WHEN size(before) = 0 THEN array_intersect(template, held) ELSE {most} END")).where("size(shared) >= needed")
+    found = shared.groupBy("doc_id", "block").agg(F.collect_set(
+        F.expr("struct(size(shared) / size(template) AS containment, label, shared, "
+               "exists(alone, l -> size(array_intersect(template, l)) >= needed) AS in_line)")).alias("found"))
     better = f"y.containment > x.containment AND size(array_except(array_except(x.shared, {_array(VERBS)}), y.shared)) = 0"
-    kept = found.select("doc_id", F.expr(f"inline(filter(found, x -> NOT exists(found, y -> {better})))"))
+    kept = found.select("doc_id", F.expr(f"inline(filter(found, x -> NOT x.in_line AND NOT exists(found, y -> {better})))"))
     return kept.groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
 
 

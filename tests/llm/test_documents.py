@@ -137,6 +137,14 @@ def test_every_notice_of_a_line_is_found(spark):
     ]) == [{"apache-2.0", "mit-text"}, {"gpl-3.0"}, {"apache-2.0"}]
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    assert _labels(spark, [
+        "x\n# Redistribution and use in source and binary forms, with or without\n#\n# modification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "licensed\nunder the\nGNU General\nPublic License\nversion 3", "Version 2\nLicensed under the GNU General Public License, version 3\n2",
+    ]) == [{"bsd"}, {"mpl-2.0"}, {"gpl-3.0"}, {"gpl-3.0"}]
+
+
 def test_repeated_words_and_lines(spark):
     rows = spark.createDataFrame([(1, "a b c x a b c\nq\nq\n \n "), (2, None), (3, "a a a a")], "doc_id INT, text STRING")
     got = {r.doc_id: (r.n_words, r.n_dup_lines, r.n_repeat_words) for r in quality.measured(rows).collect()}
