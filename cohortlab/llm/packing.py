@@ -205,11 +205,13 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS) ->
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return pack_documents(spark, read_documents(spark, base_dir), base_dir)
+    packed = pack_documents(spark, read_documents(spark, base_dir), base_dir)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack the given documents; a null text is one closing id."""
-    pieces = token_pieces(docs, default_vocabulary())
-    narrow = saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
-    return pack(narrow, ["doc_id", "piece"])
+    """Token ids of the given documents and their places in the training sequences; a null text is one closing id.
+
+    The ids of a piece are little-endian unsigned 32-bit integers; a sequence is its pieces in order of offset.
+    """
+    return pack(saved(token_pieces(docs, default_vocabulary()), "pieces"), ["doc_id", "piece"])

@@ -114,6 +114,15 @@ def test_packing_places_every_token_once(docs):
     assert packed.sequence_id.nunique() <= -(-packed.length.sum() // packing.SEQUENCE_TOKENS) + 1
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    packed = packing.pack_documents(docs.sparkSession, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    ids = packed.groupby("doc_id").ids.agg(b"".join)
+    for doc_id, text in enumerate(_texts()):
+        want = library.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_TEXT]
+        assert np.frombuffer(ids[doc_id], "<u4").tolist() == want
+
+
 def test_license_phrases_and_templates(docs):
     spark = docs.sparkSession
     matches = {(r.doc_id, r.label) for r in licenses.template_matches(docs).collect()}
