@@ -59,7 +59,8 @@ def _grown(rows: DataFrame) -> DataFrame:
     counts = saved(rows.where("segment IS NOT NULL").groupBy(*node, "segment").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.sum("blocked").alias("blocked")), "segments")
     size = counts.groupBy(*node).agg(F.sum("pages").alias("all_pages"))
-    kept = counts.join(size, node).where(F.expr(f"pages >= greatest({MIN_PAGES}, {MIN_SHARE} * all_pages)")).select(*counts.columns)
+    common = counts.where(F.col("pages") >= MIN_PAGES)
+    kept = common.join(size, node).where(F.col("pages") >= MIN_SHARE * F.col("all_pages")).select(*counts.columns)
     # A node keeps at most 1 / MIN_SHARE segments, so its windows are short.
     ranked = Window.partitionBy(*node).orderBy("share", "segment")
     share, labelled = F.lag("share").over(ranked), F.lag("labelled").over(ranked)
