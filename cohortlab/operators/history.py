@@ -92,17 +92,22 @@ def latest_predictions(history: DataFrame, limit: int = 10) -> DataFrame:
                       "probabilidad", "edad_biologica", "gap", "riesgo_mortalidad_10y")
 
 
-def report_rows(history: DataFrame, low: float = 40, high: float = 70) -> DataFrame:
-    """Similarity percent and bands of the personal report, per prediction."""
+def report_figures(low: float = 40, high: float = 70) -> list[Column]:
+    """Similarity percent and bands of the personal report."""
     p = F.col("probabilidad")
     pct = F.bround(F.when(p <= 1, p * 100).otherwise(p), 0).cast("int")
     gap = F.col("gap")
-    return history.select(
-        "id", pct.alias("prob_pct"),
+    return [
+        pct.alias("prob_pct"),
         F.when(pct < low, "low").when(pct > high, "high").otherwise("mid").alias("similarity_band"),
         F.when(gap.isNull(), F.lit(None).cast("string")).when(gap > 1, "older").when(gap < -1, "younger")
         .otherwise("aligned").alias("gap_band"),
-        F.bround(F.abs(gap), 0).cast("int").alias("gap_years"))
+        F.bround(F.abs(gap), 0).cast("int").alias("gap_years")]
+
+
+def report_rows(history: DataFrame, low: float = 40, high: float = 70) -> DataFrame:
+    """The figures of the personal report, per prediction."""
+    return history.select("id", *report_figures(low, high))
 
 
 def actual_vs_predicted_bins(df: DataFrame, actual: str, predicted: str) -> DataFrame:

@@ -3,7 +3,9 @@ derived BMI and display rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import round_half_up
@@ -62,6 +64,29 @@ def derive_bmi(parsed: DataFrame) -> DataFrame:
     return out.withColumn("bmi_differs", F.coalesce(differs, F.lit(False)))
 
 
+def entered_values(features: str, contract: Contract) -> Column:
+    """What a person entered, in plain words: an array with code, label, value, value_label and unit.
+
+    Known codes come in contract order with the label of the option chosen, if any; then all others by code.
+    """
+    fields = [{"code": f.code, "label": f.label, "unit": f.unit,
+               "options": [{"value": value, "label": label} for value, label in f.options]} for f in contract.features]
+    known = F.from_json(F.lit(json.dumps(fields)), "array<struct<code: string, label: string, unit: string, "
+                                                   "options: array<struct<value: double, label: string>>>>")
+    value = lambda code: F.try_element_at(F.col(features), code)
+    entry = lambda code, label, option, unit: F.struct(
+        code.alias("code"), label.alias("label"), value(code).alias("value"), option.alias("value_label"), unit.alias("unit"))
+    none = F.lit(None).cast("string")
+    ours = F.transform(F.filter(known, lambda f: value(f["code"]).isNotNull()), lambda f: entry(
+        f["code"], f["label"], F.try_element_at(
+            F.filter(f["options"], lambda o: o["value"] == value(f["code"])), F.lit(1))["label"], f["unit"]))
+    codes = F.array(*(F.lit(f.code) for f in contract.features))
+    others = F.transform(F.array_sort(F.filter(F.map_keys(features), lambda c: value(c).isNotNull() & ~F.array_contains(codes, c))),
+                         lambda c: entry(c, c, none, none))
+    return F.coalesce(F.concat(ours, others), F.array().cast(
+        "array<struct<code: string, label: string, value: double, value_label: string, unit: string>>"))
+
+
 def display_rows(valid: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """Labelled rows of each provided feature: label, value, option label and unit.
 
