@@ -41,12 +41,16 @@ def parse_payload(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate(requests: DataFrame, contract: Contract) -> DataFrame:
-    """Per request: ``errors`` (all contract violations, in order) and ``valid``."""
-    parsed = parse_payload(first_delivery(requests))
+def validate_deliveries(deliveries: DataFrame, contract: Contract) -> DataFrame:
+    """Per delivery: ``errors`` (all contract violations, in order) and ``valid``."""
     errors = F.when(F.col("parsed"), contract_errors("features", contract)) \
         .otherwise(F.array(F.lit("unparseable")))
-    return parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    return parse_payload(deliveries).withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+
+
+def validate(requests: DataFrame, contract: Contract) -> DataFrame:
+    """As validate_deliveries, for the first delivery of each request."""
+    return validate_deliveries(first_delivery(requests), contract)
 
 
 def derive_bmi(parsed: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ SELECT v.request_id, c.position, v.code, c.label, v.value,
   CASE WHEN c.kind = 'categorical' THEN list_filter(c.options, lambda o: o.value = v.value)[1].label END AS value_label, c.unit
 FROM v JOIN feature_contract c USING (code) WHERE v.value IS NOT NULL"""
 
+# Kinds of error per delivery: the rules of VALIDATE_REQUESTS_SQL with every delivery as a request of its own.
+REQUEST_QUALITY_SQL = f"""WITH numbered AS (SELECT *, row_number() OVER () AS delivery FROM prediction_requests),
+judged AS (WITH prediction_requests AS (SELECT delivery AS request_id, received_at, payload FROM numbered)
+  SELECT request_id AS delivery, valid, errors FROM ({VALIDATE_REQUESTS_SQL}))
+SELECT CAST(received_at AS DATE) AS day, channel, count(*) AS deliveries, count(DISTINCT request_id) AS requests,
+  count_if(NOT valid) AS rejected, """ + ", ".join(
+    f"count_if(len(list_filter(errors, lambda e: starts_with(e, '{kind}'))) > 0) AS {kind}"
+    for kind in ("unparseable", "unknown", "required", "range", "category")) + """
+FROM numbered JOIN judged USING (delivery) GROUP BY 1, 2"""
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -3,10 +3,13 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.plans.history import dashboard_kpis
-from cohortlab.streaming import dashboard_stream, scoring_stream
+from cohortlab.plans.requests import REQUEST_QUALITY_SQL
+from cohortlab.streaming import dashboard_stream, quality_stream, scoring_stream
+from tests.compare import assert_same_rows, duck
 
 
 def _landing(scratch, small_dir, name, parts=2):
@@ -52,7 +55,10 @@ def test_dashboard_stream_reads_a_folder_table_and_files_added_before_a_restart(
 def test_scoring_stream_without_valid_requests_returns_no_rows(spark, small_dir, scratch):
     # Made-up payloads that no contract accepts, landed as a folder of part files.
     folder = os.path.join(scratch, "landing")
-    shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("prediction_requests*"))
+    os.makedirs(folder)
+    for name in os.listdir(small_dir):
+        if not name.startswith("prediction_requests"):
+            shutil.copy(os.path.join(small_dir, name), folder)
     spark.read.parquet(os.path.join(small_dir, "prediction_requests.parquet")).limit(20).withColumn(
         "payload", F.lit("{broken")).repartition(2).write.parquet(os.path.join(folder, "prediction_requests.parquet"))
     assert scoring_stream.stream_score_requests(spark, folder).count() == 0
@@ -83,3 +89,26 @@ def test_scoring_stream_restart_has_no_duplicates(spark, small_dir, scratch):
                    | (F.abs(F.col("gap") - F.bround(F.col("edad_biologica") - F.col("edad_cronologica"), 1)) > 1e-9)
                    | (F.col("email").isNotNull() & ~F.col("consent_save")))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("base", ["small_dir", "odd_dir"])
+def test_request_quality_does_not_depend_on_files_order_or_stops(spark, request, scratch, base):
+    landed = request.getfixturevalue(base)
+    rows = spark.read.parquet(os.path.join(landed, "prediction_requests.parquet"))
+    shuffled = rows.orderBy(F.xxhash64("payload", "received_at")).repartition(6)
+    folder, ckpt, out = (os.path.join(scratch, n) for n in ("landing", "ckpt", "figures"))
+    os.makedirs(folder)
+    shutil.copy(os.path.join(landed, "feature_contract.parquet"), folder)
+    table = os.path.join(folder, "prediction_requests.parquet")
+    halves = shuffled.withColumn("half", F.xxhash64("payload", "received_at") % 2 == 0).persist()
+    halves.where("half").drop("half").write.parquet(table)
+    quality_stream.run_quality_stream(spark, folder, ckpt, out).awaitTermination()
+    halves.where("NOT half").drop("half").write.mode("append").parquet(table)
+    for _ in range(2):  # the second run finds nothing new
+        quality_stream.run_quality_stream(spark, folder, ckpt, out).awaitTermination()
+        assert_same_rows(quality_stream.latest_quality(spark, out), duck(landed), REQUEST_QUALITY_SQL)
+    halves.unpersist()
+
+
+def test_request_quality_of_no_deliveries(spark, scratch):
+    assert quality_stream.latest_quality(spark, os.path.join(scratch, "none")).count() == 0
