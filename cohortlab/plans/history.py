@@ -6,9 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab import schema as S
 from cohortlab.operators import evaluate as EV
 from cohortlab.operators import history as H
+from cohortlab.operators.contract import load_contract
+from cohortlab.operators.drift import population_drift
 from cohortlab.operators.profile import histograms
+from cohortlab.plans.common import load_cohort
+from cohortlab.plans.survey import ADULT_COHORT_SQL
 from cohortlab.sources.tables import read_table
 
 HISTORY_BINS = 10
@@ -130,6 +135,29 @@ SELECT CAST(floor(edad_cronologica) AS INTEGER) AS actual_bin, CAST(floor(edad_b
   (SELECT greatest(max(edad_cronologica), max(edad_biologica)) FROM a) AS axis_max
 FROM a GROUP BY 1, 2"""
 
+FEATURE_DRIFT_SQL = f"""{_H},
+contract AS (SELECT code, kind FROM feature_contract WHERE is_model_input),
+s AS (SELECT strftime(created_at, '%Y-%m') AS month, id, code AS feature, kind, TRY_CAST(CASE WHEN json_valid(features)
+  THEN json_extract_string(features, '$."' || code || '"') END AS DOUBLE) AS v FROM h, contract),
+c AS (SELECT name AS feature, kind, v, CASE WHEN v IS NOT NULL THEN count(v) OVER (PARTITION BY name ORDER BY v) END AS rank
+  FROM (SELECT * FROM ({ADULT_COHORT_SQL})) UNPIVOT INCLUDE NULLS (v FOR name IN
+  ({", ".join(S.FEATURES)})) JOIN contract ON code = name),
+cuts AS (SELECT DISTINCT feature, (SELECT min(a.v) FROM c a WHERE a.feature = t.feature AND a.rank * 10 >= k * t.n) AS cut
+  FROM (SELECT feature, count(v) AS n FROM c WHERE kind = 'numeric' GROUP BY 1) t, range(1, 10) r(k)),
+sb AS (SELECT month, feature, CASE WHEN kind = 'numeric' AND v IS NOT NULL
+  THEN (SELECT count(*) FROM cuts WHERE cuts.feature = s.feature AND cut < v) ELSE v END AS bin, count(*) AS n FROM s GROUP BY ALL),
+cb AS (SELECT feature, CASE WHEN kind = 'numeric' AND v IS NOT NULL
+  THEN (SELECT count(*) FROM cuts WHERE cuts.feature = c.feature AND cut < v) ELSE v END AS bin, count(*) AS n FROM c GROUP BY ALL),
+m AS (SELECT month, feature, sum(n) AS n, coalesce(sum(n) FILTER (bin IS NOT NULL), 0) AS q FROM sb GROUP BY ALL),
+e AS (SELECT feature, sum(n) AS n, coalesce(sum(n) FILTER (bin IS NOT NULL), 0) AS p FROM cb GROUP BY ALL),
+b AS (SELECT month, feature, bin FROM sb WHERE bin IS NOT NULL UNION SELECT month, feature, bin FROM m JOIN cb USING (feature) WHERE bin IS NOT NULL),
+x AS (SELECT b.month, b.feature, greatest(coalesce(cb.n, 0) / e.p, 0.0001) AS p, greatest(coalesce(sb.n, 0) / m.q, 0.0001) AS q
+  FROM b JOIN m USING (month, feature) JOIN e USING (feature) LEFT JOIN cb USING (feature, bin) LEFT JOIN sb USING (month, feature, bin)
+  WHERE e.p > 0 AND m.q > 0)
+SELECT m.month, m.feature, CAST(m.n AS BIGINT) AS predictions, 1 - e.p / e.n AS missing_cohort, 1 - m.q / m.n AS missing_served,
+  (SELECT sum((q - p) * ln(q / p)) FROM x WHERE x.month = m.month AND x.feature = m.feature) AS psi
+FROM m JOIN e USING (feature)"""
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -230,3 +258,18 @@ def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def actual_vs_predicted_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-year grid counts of stated versus biological age with axis limits."""
     return H.actual_vs_predicted_bins(_with_age(spark, base_dir), "edad_cronologica", "edad_biologica")
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and model feature: how far the people scored differ from the cohort that the models learnt from.
+
+    A feature that is absent, null or in unparseable text is missing.
+    """
+    inputs = load_contract(read_table(spark, base_dir, "feature_contract")).model_inputs
+    kinds = {kind: [f.code for f in inputs if f.kind == kind] for kind in ("numeric", "categorical")}
+    history = H.distinct_predictions(read_table(spark, base_dir, "prediction_history"), ["id", "created_at", "features"])
+    scored = history.select(F.date_format("created_at", "yyyy-MM").alias("month"), F.from_json("features", H.FEATURE_MAP).alias("f")).select(
+        "month", *(F.try_element_at("f", F.lit(f.code)).alias(f.code) for f in inputs))
+    found = population_drift(load_cohort(spark, base_dir), scored, "month", kinds["numeric"], kinds["categorical"])
+    return found.select("month", "feature", F.col("rows").alias("predictions"), F.col("missing_expected").alias("missing_cohort"),
+                        F.col("missing_observed").alias("missing_served"), "psi")
