@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import LongType
 
 from cohortlab.llm.corpus import saved, texts
+from cohortlab.llm.presence import may_hold, presence
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 SYMBOLS = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
-SLOT_BITS = 27
 ROWS_AT_ONCE = 1 << 19
 
 
@@ -93,31 +93,16 @@ def reduced_code(words: pa.Array) -> pa.Array:
     return pa.array(codes.view(np.int64))
 
 
-def _slots(codes: np.ndarray) -> np.ndarray:
-    return (codes ^ codes >> np.uint64(32)) * BASE >> np.uint64(64 - SLOT_BITS)
-
-
-@F.arrow_udf(IntegerType())
-def _slot(codes: pa.Array) -> pa.Array:
-    return pa.array(_slots(codes.to_numpy(zero_copy_only=False).view(np.uint64)).astype(np.int32))
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n): all pairs of different words (columns word, n, code) that are one edit apart, both ways round."""
-    # Which reduced forms exist at all, as a map of fixed size (16 MB): most neighbours need no shuffle then.
-    bits = words.select(_slot("code").alias("slot")).groupBy(F.expr("slot div 64").alias("place")).agg(
-        F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
-    taken = np.zeros(1 << SLOT_BITS - 6, np.int64)
-    taken[bits["place"].to_numpy()] = bits["bits"].to_numpy()
-    taken = words.sparkSession.sparkContext.broadcast(taken.view(np.uint64))
+    taken = presence(words.select("code"))  # most neighbours are no reduced form at all and need no shuffle
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, rows = [], 0
             for places, symbols in _reduced(batch["word"]):
                 for codes in _neighbourhood(symbols):
-                    slots = _slots(codes)
-                    hit = np.flatnonzero((taken.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) != 0) & (codes != 0))
+                    hit = np.flatnonzero(may_hold(taken, codes) & (codes != 0))
                     found.append((places[hit], codes[hit].view(np.int64)))
                     rows += len(hit)
                     if rows > ROWS_AT_ONCE:

@@ -17,10 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import read_documents, saved
+from cohortlab.llm.presence import may_hold, presence
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
@@ -51,11 +53,11 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def stretches(data: bytes, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of the parts data[start:end] into stretches with one anchor.
 
-    Returns part, first window and number of windows of each stretch, the hash of its anchor and of its text.
+    Returns part, first window and number of windows of each stretch, and the hash of its anchor.
     """
     long = np.flatnonzero(ends - starts >= length)
     if not len(long):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     hashes = _words(data)
     for step in (8, 16):
         hashes = _mix(hashes[:-step], hashes[step:])
@@ -73,9 +75,7 @@ def stretches(data: bytes, starts: np.ndarray, ends: np.ndarray, length: int) ->
     inside = (part >= 0) & (cuts < closes[part])
     first, windows = cuts[inside], np.diff(np.r_[cuts, cuts[-1]])[inside]
     anchor = hashes[(least[first] & np.uint64(0xFFFFFF)).astype(np.int64)]
-    digest = xxhash.xxh3_64_intdigest
-    content = np.array([digest(data[a:b]) for a, b in zip(first.tolist(), (first + windows + length - 1).tolist())], np.uint64)
-    return long[part[inside]], first, windows, anchor, content
+    return long[part[inside]], first, windows, anchor
 
 
 def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -196,44 +196,55 @@ def repeated_windows(pieces: list[bytes], windows: np.ndarray, length: int) -> t
 
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Sort the texts of whole anchor groups, several groups at a time."""
-    held: list[tuple[int, int, int, bytes]] = []
-    size = 0
+    """Sort the texts of whole anchor groups, several groups at a time; yields spans of documents."""
+    held: list[tuple[int, int, int, int, int, bytes]] = []
+    size, last = 0, None
 
     def flush() -> pa.RecordBatch:
-        anchor, content, windows, pieces = zip(*held)
+        _, _, doc_id, start, windows, pieces = zip(*held)
         piece, first, end = repeated_windows(list(pieces), np.array(windows), length)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.array(anchor)[piece]), pa.array(np.array(content)[piece]), pa.array(first.astype(np.int32)),
-             pa.array(end.astype(np.int32))], ["anchor", "content", "first", "end"])
+        return _spans(np.array(doc_id)[piece], np.array(start)[piece], first, end, length)
 
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[:2] == last:
+                continue  # a copy of the text before
             if size >= SORT_BYTES and row[0] != held[-1][0]:
                 yield flush()
                 held, size = [], 0
             held.append(row)
-            size += len(row[3])
+            size += len(row[-1])
+            last = row[:2]
     if held:
         yield flush()
 
 
+def _spans(doc_id: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray, length: int) -> pa.RecordBatch:
+    """The bytes that the windows from first to end cover; start is where their stretch begins in the document."""
+    return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array((start + first).astype(np.int32)),
+                                       pa.array((start + end + length - 1).astype(np.int32))], ["doc_id", "first", "end"])
+
+
 def _repeated_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
     """What _compare finds, by counting windows instead of sorting the texts of an anchor in one task."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
-                anchor, content, count, piece = (column.to_pylist() for column in batch.slice(at, 1024).columns)
-                firsts = np.concatenate([np.arange(n, dtype=np.int32) for n in count])
+                _, _, doc_id, start, count, piece = (column.to_pylist() for column in batch.slice(at, 1024).columns)
+                firsts = np.concatenate([np.arange(s, s + n, dtype=np.int32) for s, n in zip(start, count)])
                 digests = [xxhash.xxh3_128_digest(text[i:i + length]) for text, n in zip(piece, count) for i in range(n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(anchor, count)), pa.array(np.repeat(content, count)), pa.array(firsts),
-                     pa.array(digests, pa.binary())], ["anchor", "content", "first", "digest"])
+                    [pa.array(np.repeat(doc_id, count)), pa.array(firsts), pa.array(digests, pa.binary())], ["doc_id", "first", "digest"])
 
-    dealt = saved(pieces.mapInArrow(windows, "anchor long, content long, first int, digest binary"), "windows")
+    dealt = saved(pieces.dropDuplicates(["anchor", "content"]).mapInArrow(windows, "doc_id long, first int, digest binary"), "windows")
     repeated = dealt.groupBy("digest").agg(F.count("*").alias("places")).where("places > 1")
-    return dealt.join(repeated, "digest", "left_semi").selectExpr("anchor", "content", "first", "first + 1 AS end")
+    return dealt.join(repeated, "digest", "left_semi").selectExpr("doc_id", "first", f"first + {length} AS end")
+
+
+def _place_codes(doc_id: pa.Array, start: pa.Array) -> np.ndarray:
+    doc_id, start = (x.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for x in (doc_id, start))
+    return _mix(doc_id, start)
 
 
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts: int = CROWDED_TEXTS) -> DataFrame:
@@ -245,42 +256,67 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts:
     """
     texts = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}").select("doc_id", F.col("text").cast("binary"))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray, list[pa.Array]]]:
+        """Blocks of text, where in them their stretches start, and anchor, doc_id, start and windows of each."""
         for batch in batches:
             for ids, offsets, parts in _blocks(batch, length):
                 ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-                starts = np.r_[0, ends[:-1]]
-                part, first, windows, anchor, content = stretches(b"".join(parts), starts, ends, length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(np.array(ids)[part]),
-                    pa.array((first - starts[part] + np.array(offsets)[part]).astype(np.int32)),
-                    pa.array(windows.astype(np.int32))], ["anchor", "content", "doc_id", "start", "windows"])
-
-    found = saved(texts.mapInArrow(scan, STRETCHES), "stretches")
-    shared = saved(found.groupBy("anchor").agg(
-        F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("mixed")).where("places > 1"), "anchors")
-    hits = saved(found.join(shared.drop("places"), "anchor"), "hits")
-
-    contents = saved(hits.where("mixed").groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at")), "contents")
-    crowds = saved(contents.groupBy("anchor").agg(F.count("*").alias("texts")).where(f"texts > {crowded_texts}").select("anchor"), "crowds")
-
-    def pieces(of: DataFrame) -> DataFrame:
-        wanted = of.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "at.start", "at.windows")).alias("found"))
-        return texts.join(wanted, "doc_id").select("text", F.explode("found").alias("x")).selectExpr(
-            "x.anchor", "x.content", "x.windows", f"substring(text, x.start + 1, x.windows + {length - 1}) AS piece")
-
-    compared = pieces(contents.join(crowds, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda batches: _compare(batches, length), "anchor long, content long, first int, end int")
+                starts, data = np.r_[0, ends[:-1]], b"".join(parts)
+                part, first, windows, anchor = stretches(data, starts, ends, length)
+                yield data, first, [pa.array(anchor.view(np.int64)), pa.array(np.array(ids, np.int64)[part]), pa.array(
+                    (first - starts[part] + np.array(offsets)[part]).astype(np.int32)), pa.array(windows.astype(np.int32))]
+
+    def stretch_texts(data: bytes, first: np.ndarray, windows: pa.Array) -> list[bytes]:
+        return [data[a:a + n + length - 1] for a, n in zip(first.tolist(), windows.to_pylist())]
+
+    def contents_of(found: list[bytes]) -> pa.Array:
+        return pa.array(np.array([xxhash.xxh3_64_intdigest(x) for x in found], np.uint64).view(np.int64))
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, columns in cut(batches):
+            yield pa.RecordBatch.from_arrays(columns[:1], ["anchor"])
+
+    def shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, first, columns in cut(batches):
+            kept = np.flatnonzero(may_hold(shared, columns[0].to_numpy().view(np.uint64)))
+            anchor, doc_id, start, windows = (c.take(pa.array(kept)) for c in columns)
+            yield pa.RecordBatch.from_arrays([anchor, contents_of(stretch_texts(data, first[kept], windows)), doc_id, start, windows],
+                                             ["anchor", "content", "doc_id", "start", "windows"])
+
+    def pieces(chosen: DataFrame) -> DataFrame:
+        """The texts of the chosen stretches.  There may be some more; those are copies or harmless."""
+
+        @F.arrow_udf("long")
+        def code(doc_id: pa.Array, start: pa.Array) -> pa.Array:
+            return pa.array(_place_codes(doc_id, start).view(np.int64))
+
+        places = presence(chosen.select(code("at.doc_id", "at.start").alias("code")))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for data, first, columns in cut(batches):
+                kept = np.flatnonzero(may_hold(places, _place_codes(*columns[1:3])))
+                anchor, doc_id, start, windows = (c.take(pa.array(kept)) for c in columns)
+                found = stretch_texts(data, first[kept], windows)
+                yield pa.RecordBatch.from_arrays([anchor, contents_of(found), doc_id, start, windows, pa.array(found, pa.binary())],
+                                                 ["anchor", "content", "doc_id", "start", "windows", "piece"])
+
+        return texts.mapInArrow(read, f"{STRETCHES}, piece binary")
+
+    # Texts are read anew for each step, which takes less than to write and shuffle what most stretches do not need.
+    shared = presence(texts.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"))
+    found = saved(texts.mapInArrow(shared_stretches, STRETCHES), "stretches")
+    contents = saved(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("at")), "contents")
+    groups = contents.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+    mixed = saved(contents.join(groups, "anchor").select("anchor", "at", "texts"), "mixed")
+
+    copied = found.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    spans = copied.selectExpr("doc_id", "start AS first", f"start + windows + {length - 1} AS end")
+    compared = pieces(mixed.where(f"texts <= {crowded_texts}")).repartition("anchor").sortWithinPartitions("anchor", "content")
+    spans = spans.union(compared.mapInArrow(lambda batches: _compare(batches, length), "doc_id long, first int, end int"))
+    crowds = mixed.where(f"texts > {crowded_texts}")
     if not crowds.isEmpty():
-        compared = compared.union(_repeated_in_crowds(pieces(contents.join(crowds, "anchor", "left_semi")), length))
-    singles = contents.where("copies = 1").select("anchor", "content", "at.doc_id", "at.start")
-
-    whole = hits.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    covered = hits.where("NOT mixed").select("doc_id", "start", "windows").union(whole.select("doc_id", "start", "windows"))
-    spans = covered.selectExpr("doc_id", "start AS first", f"start + windows + {length - 1} AS end").union(
-        compared.join(singles, ["anchor", "content"]).selectExpr(
-            "doc_id", "start + first AS first", f"start + end + {length - 1} AS end"))
+        spans = spans.union(_repeated_in_crowds(pieces(crowds), length))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
@@ -306,8 +342,17 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                           ["kept", "n_removed", "n_spans"])
 
-    rows = docs.select(F.struct("*").alias("row"))
-    joined = rows.join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+    # Documents without spans need not be shuffled.
+    spans = saved(spans, "spans")
+    touched = presence(spans.select("doc_id"))
+
+    @F.arrow_udf("boolean")
+    def may_have_spans(doc_id: pa.Array) -> pa.Array:
+        return pa.array(may_hold(touched, doc_id.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    rows = docs.select(F.struct("*").alias("row")).withColumn("touched", may_have_spans(F.col("row.doc_id").cast("long")))
+    joined = rows.where("touched").join(spans, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", "spans")
+    joined = joined.union(rows.where("NOT touched").select("row", F.lit(None).cast(spans.schema["spans"].dataType)))
     return joined.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
 
 
