@@ -65,7 +65,7 @@ def _chance(score: float) -> float:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Weights and bias learnt from at most rows labelled documents."""
+    """Weights and bias learnt from at most rows labelled documents; without any, no text counts as toxic."""
     chosen = docs.select("doc_id").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id").dropDuplicates(
         ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
@@ -80,6 +80,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     picked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text")
     table = picked.mapInArrow(read, "doc_id long, toxic int, own binary, swapped binary").collect()
+    if not table:
+        return np.zeros(BUCKETS), -math.inf
     table.sort(key=lambda r: crc32(str(r.doc_id).encode()))
     unpack = lambda x: np.frombuffer(x, "<i4").astype(np.int64)
     model = SparseLinear(BUCKETS, 1, rate=1.0, l1=4.0, l2=0.1)

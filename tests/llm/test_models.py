@@ -41,3 +41,10 @@ def test_conversations_are_read_back_with_control_strings_and_adjacent_turns(spa
         chat.read_turns("formatted").alias("turns"), chat.read_learnt("formatted", "learnt").alias("learnt"), "formatted").first()
     assert [tuple(t) for t in row.turns] == [(r or "", t or "") for _, _, r, t in turns]
     assert row.learnt == "</s>[INST] ok<" and row.formatted.count(chat.END) == 3 and "</s>" not in row.formatted
+
+
+def test_without_labels_no_document_is_toxic(spark, scratch):
+    docs = spark.createDataFrame([(1, "some text"), (2, None), (3, "")], "doc_id BIGINT, text STRING")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id BIGINT, toxic INT").write.parquet(f"{scratch}/labels.parquet")
+    assert toxicity.without_toxic(spark, docs, scratch).count() == 3
