@@ -47,7 +47,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = encoding.encode(text, allowed_special=every)
+                try:
+                    ids = encoding.encode(text, allowed_special=every)
+                except ValueError:  # its pattern gives up on blanks of very many characters
+                    ids = np.frombuffer(automaton(vocabulary).encode(text), "<u4").tolist()
                 ids.append(END_OF_TEXT)
                 start, stop = 0, (len(ids) - 1) % capacity + 1
                 for piece in range(-(-len(ids) // capacity)):

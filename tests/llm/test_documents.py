@@ -177,3 +177,12 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(empty).count() == 0
     assert suffix_dedup.repeated_spans(empty).count() == 0
     assert packing.pack_documents(spark, empty, "").count() == 0
+
+
+def test_packing_takes_very_long_blanks(docs):
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    text = "a" + " " * 1_000_000 + "b"
+    table = docs.sparkSession.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")
+    pieces = packing.token_pieces(table, bpe.default_vocabulary()).orderBy("piece").collect()
+    found = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()
+    assert found == library.encode(text, add_special_tokens=False).ids + [packing.END_OF_TEXT]
