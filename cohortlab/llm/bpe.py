@@ -41,6 +41,18 @@ def pack_ids(tokens: list[int]) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
 
 
+def read_vocabulary(path: str) -> tuple[dict[int, bytes], list[tuple[bytes, bytes]], dict[str, int]]:
+    """Ordinary tokens by id, merges in order, and special tokens of a vocabulary file."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    alphabet = byte_alphabet()
+    to_bytes = lambda token: bytes(alphabet[c] for c in token)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    labels = {i: to_bytes(t) for t, i in spec["model"]["vocab"].items() if t not in special}
+    merges = [tuple(map(to_bytes, m.split(" ") if isinstance(m, str) else m)) for m in spec["model"]["merges"]]
+    return labels, merges, special
+
+
 class TokenAutomaton:
     """Encodes texts to token ids (little-endian unsigned 32-bit) and decodes them again."""
 
@@ -63,13 +75,7 @@ class TokenAutomaton:
 
     @classmethod
     def from_file(cls, path: str) -> TokenAutomaton:
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        alphabet = byte_alphabet()
-        to_bytes = lambda token: bytes(alphabet[c] for c in token)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        labels = {i: to_bytes(t) for t, i in spec["model"]["vocab"].items() if t not in special}
-        merges = [tuple(map(to_bytes, m.split(" ") if isinstance(m, str) else m)) for m in spec["model"]["merges"]]
+        labels, merges, special = read_vocabulary(path)
         return cls(labels | {i: t.encode() for t, i in special.items()}, merges, special)
 
     def merge(self, step: int, u: int, v: int, w: int) -> None:

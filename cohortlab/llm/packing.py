@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.bpe import WORD, automaton, default_vocabulary, pack_ids
+from cohortlab.llm.bpe import WORD, automaton, default_vocabulary, pack_ids, read_vocabulary
 from cohortlab.llm.corpus import read_documents, saved, texts
 
 SEQUENCE_TOKENS = 2048
@@ -33,9 +33,9 @@ PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start
 @cache
 def encoder(vocabulary: str) -> tuple[tiktoken.Encoding, dict[str, int]]:
     """A fast encoder of the same vocabulary; its ids follow the order of the merges."""
-    tokens = automaton(vocabulary)
-    return tiktoken.Encoding("corpus", pat_str=WORD.pattern, mergeable_ranks=tokens.arcs,
-                             special_tokens=tokens.special), tokens.special
+    labels, _, special = read_vocabulary(vocabulary)
+    return tiktoken.Encoding("corpus", pat_str=WORD.pattern, mergeable_ranks={label: i for i, label in labels.items()},
+                             special_tokens=special), special
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

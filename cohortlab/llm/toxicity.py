@@ -40,7 +40,7 @@ IDENTITY_TERMS = [
 SWAPS = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, term in enumerate(group)}
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def _buckets(word: str) -> tuple[int, ...]:
     """A word counts as itself and as its first letters, which inflected and compound forms share."""
     parts = [word, *(f"{word[:n]}-" for n in STEM_LETTERS if len(word) >= n)]
