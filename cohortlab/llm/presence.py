@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BITS = 26
+SLOT_BITS = 25
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
@@ -16,7 +16,7 @@ def _slots(codes: np.ndarray) -> np.ndarray:
 
 
 def presence(codes: DataFrame) -> Broadcast:
-    """The map of the codes in a table's only column (long); 8 MB, whatever the table's size.
+    """The map of the codes in a table's only column (long); 4 MB, whatever the table's size.
 
     A full map tells nothing, so what it lets through must still be joined.
     """

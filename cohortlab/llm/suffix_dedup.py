@@ -27,10 +27,10 @@ from cohortlab.llm.presence import may_hold, presence
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 18
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 19
 CROWDED_TEXTS = 4096
 SEPARATOR = b"\xff"
-STRETCHES = "anchor long, content long, doc_id long, start int, windows int"
+STRETCHES = "anchor long, content long, place long, doc_id long, start int, windows int"
 
 
 def _words(data: bytes) -> np.ndarray:
@@ -242,11 +242,6 @@ def _repeated_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.join(repeated, "digest", "left_semi").selectExpr("doc_id", "first", f"first + {length} AS end")
 
 
-def _place_codes(doc_id: pa.Array, start: pa.Array) -> np.ndarray:
-    doc_id, start = (x.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) for x in (doc_id, start))
-    return _mix(doc_id, start)
-
-
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts: int = CROWDED_TEXTS) -> DataFrame:
     """(doc_id, spans): byte spans of each document that are covered by passages occurring elsewhere too.
 
@@ -257,14 +252,17 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts:
     texts = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}").select("doc_id", F.col("text").cast("binary"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray, list[pa.Array]]]:
-        """Blocks of text, where in them their stretches start, and anchor, doc_id, start and windows of each."""
+        """Blocks of text, where in them their stretches start, and anchor, place (a code of doc_id and start), doc_id,
+        start and windows of each."""
         for batch in batches:
             for ids, offsets, parts in _blocks(batch, length):
                 ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
                 starts, data = np.r_[0, ends[:-1]], b"".join(parts)
                 part, first, windows, anchor = stretches(data, starts, ends, length)
-                yield data, first, [pa.array(anchor.view(np.int64)), pa.array(np.array(ids, np.int64)[part]), pa.array(
-                    (first - starts[part] + np.array(offsets)[part]).astype(np.int32)), pa.array(windows.astype(np.int32))]
+                doc_id, start = np.array(ids, np.int64)[part], first - starts[part] + np.array(offsets)[part]
+                place = _mix(doc_id.view(np.uint64), start.astype(np.uint64))
+                yield data, first, [pa.array(anchor.view(np.int64)), pa.array(place.view(np.int64)), pa.array(doc_id),
+                                    pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))]
 
     def stretch_texts(data: bytes, first: np.ndarray, windows: pa.Array) -> list[bytes]:
         return [data[a:a + n + length - 1] for a, n in zip(first.tolist(), windows.to_pylist())]
@@ -279,36 +277,31 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES, crowded_texts:
     def shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, first, columns in cut(batches):
             kept = np.flatnonzero(may_hold(shared, columns[0].to_numpy().view(np.uint64)))
-            anchor, doc_id, start, windows = (c.take(pa.array(kept)) for c in columns)
-            yield pa.RecordBatch.from_arrays([anchor, contents_of(stretch_texts(data, first[kept], windows)), doc_id, start, windows],
-                                             ["anchor", "content", "doc_id", "start", "windows"])
+            anchor, *rest = (c.take(pa.array(kept)) for c in columns)
+            yield pa.RecordBatch.from_arrays([anchor, contents_of(stretch_texts(data, first[kept], rest[-1])), *rest],
+                                             ["anchor", "content", "place", "doc_id", "start", "windows"])
 
     def pieces(chosen: DataFrame) -> DataFrame:
         """The texts of the chosen stretches.  There may be some more; those are copies or harmless."""
-
-        @F.arrow_udf("long")
-        def code(doc_id: pa.Array, start: pa.Array) -> pa.Array:
-            return pa.array(_place_codes(doc_id, start).view(np.int64))
-
-        places = presence(chosen.select(code("at.doc_id", "at.start").alias("code")))
+        places = presence(chosen.select("place"))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for data, first, columns in cut(batches):
-                kept = np.flatnonzero(may_hold(places, _place_codes(*columns[1:3])))
-                anchor, doc_id, start, windows = (c.take(pa.array(kept)) for c in columns)
+                kept = np.flatnonzero(may_hold(places, columns[1].to_numpy().view(np.uint64)))
+                anchor, _, doc_id, start, windows = (c.take(pa.array(kept)) for c in columns)
                 found = stretch_texts(data, first[kept], windows)
                 yield pa.RecordBatch.from_arrays([anchor, contents_of(found), doc_id, start, windows, pa.array(found, pa.binary())],
                                                  ["anchor", "content", "doc_id", "start", "windows", "piece"])
 
-        return texts.mapInArrow(read, f"{STRETCHES}, piece binary")
+        return texts.mapInArrow(read, "anchor long, content long, doc_id long, start int, windows int, piece binary")
 
     # Texts are read anew for each step, which takes less than to write and shuffle what most stretches do not need.
     shared = presence(texts.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"))
     found = saved(texts.mapInArrow(shared_stretches, STRETCHES), "stretches")
     contents = saved(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("at")), "contents")
+        F.count("*").alias("copies"), F.min("place").alias("place")), "contents")
     groups = contents.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
-    mixed = saved(contents.join(groups, "anchor").select("anchor", "at", "texts"), "mixed")
+    mixed = saved(contents.join(groups, "anchor").select("anchor", "place", "texts"), "mixed")
 
     copied = found.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     spans = copied.selectExpr("doc_id", "start AS first", f"start + windows + {length - 1} AS end")
