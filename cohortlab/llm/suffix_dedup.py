@@ -344,9 +344,11 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(may_hold(touched, doc_id.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)))
 
     rows = docs.select(F.struct("*").alias("row")).withColumn("touched", may_have_spans(F.col("row.doc_id").cast("long")))
-    joined = rows.where("touched").join(spans, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", "spans")
-    joined = joined.union(rows.where("NOT touched").select("row", F.lit(None).cast(spans.schema["spans"].dataType)))
-    return joined.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut"))
+    joined = rows.where("touched").join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
+    whole = F.struct(F.coalesce(F.col("row.text").cast("binary"), F.lit(b"")).alias("kept"),
+                     F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    return joined.select("row", cut(F.col("row.text").cast("binary"), "spans").alias("cut")).union(
+        rows.where("NOT touched").select("row", whole.alias("cut")))
 
 
 def removed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
