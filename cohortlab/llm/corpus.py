@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.session import scratch_path
+from cohortlab.session import saved
 
 
 BATCH_BYTES = 4 << 20
@@ -34,13 +34,6 @@ def texts(column: pa.Array, step: int = 256) -> Iterator[str]:
             yield text or ""
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it again, so that lost executors cost no rework."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

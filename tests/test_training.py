@@ -39,3 +39,21 @@ def test_bioage_regressor_runs_with_folds(spark, small_dir, scratch):
            models.train_bioage_regressor(spark, small_dir, draws=2, folds=2, root=root, space=TINY).collect()}
     assert set(out) == {"cv_best_mae", "test_mae", "test_rmse", "test_r2"}
     assert out["cv_best_mae"] > 0 and out["test_rmse"] >= out["test_mae"]
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    assert L._partitions(spark.range(80_000)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert L._partitions(spark.range(50)).rdd.getNumPartitions() == 1
+
+
+def test_compared_models_share_one_preparation_and_keep_their_metrics(spark, monkeypatch):
+    rows = spark.range(600).selectExpr(
+        "CAST(id % 17 AS DOUBLE) AS a", "CAST(id % 3 AS DOUBLE) AS b", "CAST(id % 17 > 8 AS INT) AS y",
+        "if(id % 5 = 0, 'test', 'train') AS split")
+    task = L.Task("y", ["a"], ["b"], "classification")
+    makers = {name: lambda _, name=name: L.other_estimator("classification", name, 1, True) for name in ("decision_tree", "random_forest")}
+    alone = L.train_and_evaluate(rows, task, makers["decision_tree"]).metrics
+    prepared, prepare = [], L.preparation_model
+    monkeypatch.setattr(L, "preparation_model", lambda *args: prepared.append(1) or prepare(*args))
+    found = L.compare(rows, task, makers)
+    assert found["decision_tree"] == alone and set(found) == set(makers) and len(prepared) == 1
