@@ -119,3 +119,14 @@ def test_preparation_ignores_test_rows(spark, small_dir):
     frame = {r["feature"]: r for r in FE.stats_frame(spark, fit).collect()}
     assert len(frame) == 36 and frame["RIAGENDR"]["role"] == "categorical" and frame["BMXWT"]["scale"] > 0
     split.unpersist()
+
+
+def test_a_batch_of_requests_is_validated_once(spark, small_dir, monkeypatch):
+    from cohortlab.plans import serving
+
+    monkeypatch.setattr(serving, "load_served", lambda *_: dict.fromkeys(serving.SERVED))
+    monkeypatch.setattr(serving.SC, "score", lambda valid, *_: valid)
+    requests = spark.read.parquet(f"{small_dir}/prediction_requests.parquet")
+    scored, _, rejected = serving.score_valid_requests(spark, small_dir, requests)
+    assert set(scored.inputFiles()).isdisjoint(requests.inputFiles())
+    assert scored.count() + rejected.count() == requests.select("request_id").distinct().count()
