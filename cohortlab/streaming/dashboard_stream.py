@@ -18,9 +18,13 @@ from cohortlab.sources.tables import PREDICTION_HISTORY_SCHEMA
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def history_stream(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+# A batch takes all new files up to this many bytes: its fixed cost does not grow with the number of files.
+BATCH_BYTES = 512 << 20
+
+
+def history_stream(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (spark.readStream.schema(PREDICTION_HISTORY_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{base_dir}/prediction_history*.parquet"))
 
 

@@ -17,12 +17,13 @@ from cohortlab.operators.contract import load_contract
 from cohortlab.plans.serving import load_served
 from cohortlab.session import scratch_path
 from cohortlab.sources.tables import PREDICTION_HISTORY_SCHEMA, PREDICTION_REQUESTS_SCHEMA, component_exists, read_table
+from cohortlab.streaming.dashboard_stream import BATCH_BYTES
 
 
-def request_stream(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The landed request files of ``base_dir`` as a streaming source."""
     return (spark.readStream.schema(PREDICTION_REQUESTS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{base_dir}/prediction_requests*.parquet"))
 
 

@@ -52,6 +52,13 @@ def test_dashboard_stream_reads_a_folder_table_and_files_added_before_a_restart(
         assert seen == whole.filter(F.col("id") % 2 <= part).select("id").distinct().count()
 
 
+def test_new_files_are_counted_in_one_batch(spark, small_dir, scratch):
+    folder = _landing(scratch, small_dir, "prediction_history", parts=4)
+    query = dashboard_stream.run_dashboard_stream(spark, folder, os.path.join(scratch, "ckpt"), os.path.join(scratch, "kpis"))
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+
+
 def test_scoring_stream_without_valid_requests_returns_no_rows(spark, small_dir, scratch):
     # Made-up payloads that no contract accepts, landed as a folder of part files.
     folder = os.path.join(scratch, "landing")
