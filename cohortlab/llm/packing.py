@@ -217,4 +217,5 @@ def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
     The ids of a piece are little-endian unsigned 32-bit integers; a sequence is its pieces in order of offset.
     """
-    return pack(saved(token_pieces(docs, default_vocabulary()), "pieces"), ["doc_id", "piece"])
+    # Half the bytes of an id are zero: zstd saves far more of them than the usual codec.
+    return pack(saved(token_pieces(docs, default_vocabulary()), "pieces", "zstd"), ["doc_id", "piece"])
