@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators.history import dashboard_kpis
-from cohortlab.session import scratch_path
+from cohortlab.session import scratch_path, start_stream
 from cohortlab.sources.tables import PREDICTION_HISTORY_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,8 +40,7 @@ def run_dashboard_stream(spark: SparkSession, base_dir: str, checkpoint: str, re
 
     writer = (kpis.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(spark, writer, available_now)
 
 
 def stream_dashboard_kpis(spark: SparkSession, base_dir: str, checkpoint: str | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.contract import Contract, load_contract
 from cohortlab.operators.requests import validate_deliveries
-from cohortlab.session import scratch_path
+from cohortlab.session import scratch_path, start_stream
 from cohortlab.sources.tables import component_exists, read_table
 from cohortlab.streaming.dashboard_stream import ROCKSDB
 from cohortlab.streaming.scoring_stream import request_stream
@@ -47,8 +47,7 @@ def run_quality_stream(spark: SparkSession, base_dir: str, checkpoint: str, resu
 
     writer = (intake_quality(request_stream(spark, base_dir), contract).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(spark, writer, available_now)
 
 
 def latest_quality(spark: SparkSession, result_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortlab.operators import requests as R
 from cohortlab.operators import scoring as SC
 from cohortlab.operators.contract import load_contract
 from cohortlab.plans.serving import load_served
-from cohortlab.session import scratch_path
+from cohortlab.session import scratch_path, start_stream
 from cohortlab.sources.tables import PREDICTION_HISTORY_SCHEMA, PREDICTION_REQUESTS_SCHEMA, component_exists, read_table
 from cohortlab.streaming.dashboard_stream import BATCH_BYTES
 
@@ -70,8 +70,7 @@ def run_scoring_stream(spark: SparkSession, base_dir: str, checkpoint: str, hist
 
     writer = (request_stream(spark, base_dir).writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(spark, writer, available_now)
 
 
 def stream_score_requests(spark: SparkSession, base_dir: str, checkpoint: str | None = None,

@@ -119,3 +119,16 @@ def test_request_quality_does_not_depend_on_files_order_or_stops(spark, request,
 
 def test_request_quality_of_no_deliveries(spark, scratch):
     assert quality_stream.latest_quality(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_stream_state_has_few_partitions(spark, small_dir, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    ckpt = os.path.join(scratch, "ckpt")
+    try:
+        quality_stream.run_quality_stream(spark, small_dir, ckpt, os.path.join(scratch, "figures")).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]
+    assert len(parts) == min(150, 2 * spark.sparkContext.defaultParallelism)
