@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.contract import load_contract
 from cohortlab.operators.requests import entered_values
-from cohortlab.operators.shapley import Explainer, explained, read_leaves, shapley_values
+from cohortlab.operators.shapley import Explainer, Leaf, LeafGroup, explained, grouped, read_leaves, shapley_values
 from cohortlab.plans import explanations
 
 
@@ -96,3 +96,16 @@ def test_reports_come_without_models(spark, small_dir, scratch, monkeypatch):
     found = explanations.personal_reports(spark, small_dir, os.path.join(scratch, "none"))
     ids = spark.read.parquet(f"{small_dir}/prediction_history.parquet").select("id").distinct().count()
     assert found.count() == ids and found.where("size(factors) != 0").count() == 0
+
+
+def test_joined_leaves_have_the_values_of_single_ones():
+    inf = np.inf
+    leaf = lambda columns, above, upto, shares, value: Leaf(*map(np.array, (columns, above, upto, shares)), value)
+    tree = [leaf([0], [-inf], [0.0], [0.25], 1.0), leaf([0, 1], [0.0, -inf], [inf, 2.0], [0.75, 0.5], -3.0),
+            leaf([0, 1], [0.0, 2.0], [inf, inf], [0.75, 0.5], 5.0)]
+    deep = leaf(range(9), [-1.0] * 9, [inf] * 9, [0.9] * 9, 2.0)
+    parts = grouped([*tree, deep, *tree])
+    assert [type(p) for p in parts] == [LeafGroup, Leaf, LeafGroup]
+    x = np.random.default_rng(0).integers(-2, 4, (50, 9)).astype(float)
+    for want, got in zip(shapley_values([*tree, deep, *tree], x), shapley_values(parts, x)):
+        assert np.allclose(want, got, atol=1e-12)
