@@ -17,6 +17,7 @@ from cohortlab.operators.contract import load_contract
 from cohortlab.operators.requests import entered_values
 from cohortlab.operators.shapley import Explainer, Leaf, LeafGroup, explained, grouped, read_leaves, shapley_values
 from cohortlab.plans import explanations
+from cohortlab.session import compile_wide_steps
 
 
 def _worth(nodes, weights, x, coalition):
@@ -109,3 +110,15 @@ def test_joined_leaves_have_the_values_of_single_ones():
     x = np.random.default_rng(0).integers(-2, 4, (50, 9)).astype(float)
     for want, got in zip(shapley_values([*tree, deep, *tree], x), shapley_values(parts, x)):
         assert np.allclose(want, got, atol=1e-12)
+
+
+def test_wide_steps_are_compiled_unless_the_session_has_its_own_limit(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    try:
+        for limit, then in (("65535", "8000"), ("20000", "20000")):
+            spark.conf.set(name, limit)
+            compile_wide_steps(spark)
+            assert spark.conf.get(name) == then
+    finally:
+        spark.conf.set(name, before)
