@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.contract import load_contract
 from cohortlab.operators.requests import entered_values
-from cohortlab.operators.shapley import Explainer, Leaf, LeafGroup, explained, grouped, read_leaves, shapley_values
+from cohortlab.operators.shapley import Explainer, Leaf, LeafGroup, explained, factors, grouped, read_leaves, shapley_values
 from cohortlab.plans import explanations
 from cohortlab.session import compile_wide_steps
 
@@ -79,6 +79,24 @@ def test_rows_keep_their_explanations(spark, scratch):
     assert found == {1: [("m", 1, "B", 0.5, True, 0.5, 0.0, 1.0)], 2: [], 3: [("m", 1, "B", -0.5, False, 0.5, 0.0, 0.0)]}
 
 
+def test_factors_are_the_first_explained_features_that_were_provided(spark):
+    """Made-up leaves: column i counts i + 1, so that later columns rank first; a null input leaves a model out."""
+    leaves = [Leaf(np.array([i]), np.array([0.0]), np.array([np.inf]), np.array([0.5]), i + 1.0) for i in range(4)]
+    models = {"m": Explainer(list(leaves), list("ABCD")), "n": Explainer(list(leaves), list("ABCD"))}
+    rows = spark.createDataFrame([(1, [1.0, 1.0, 0.0, 1.0], None, 1.0, 1.0, 1.0, None), (2, [0.0] * 4, [1.0] * 4, None, None, None, 2.0),
+                                  (3, None, None, 1.0, 1.0, 1.0, 1.0)],
+                                 "id INT, x_m array<double>, x_n array<double>, A DOUBLE, B DOUBLE, C DOUBLE, D DOUBLE")
+    found = {r.id: [tuple(f) for f in r.f] for r in rows.select("id", factors(models, list("ABCD"), 3, 2).alias("f")).collect()}
+    assert found == {1: [("m", "C", "down"), ("m", "B", "up")], 2: [("m", "D", "down"), ("n", "D", "up")], 3: []}
+
+
+def test_reports_leave_no_array_to_be_walked_row_by_row(spark, small_dir, scratch, monkeypatch):
+    """Lambda functions are never compiled and took most of the time."""
+    monkeypatch.setattr(explanations, "load_served", lambda *_: None)
+    reports = explanations.personal_reports(spark, small_dir, os.path.join(scratch, "none"))
+    assert "lambdafunction" not in reports._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_entered_values_follow_the_contract(spark, small_dir):
     contract = load_contract(spark.read.parquet(f"{small_dir}/feature_contract.parquet"))
     rows = spark.createDataFrame([({"zz": 1.0, "BMXWT": 80.0, "RIAGENDR": 2.0, "aa": 2.0, "BMXHT": None},), ({"RIAGENDR": 9.0},),
