@@ -106,6 +106,42 @@ def _first_of_equals(places: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return places[np.maximum.accumulate(np.where(opens, np.arange(len(places)), 0))]
 
 
+def _order_in_groups(group: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The order by group, then by key: two plain sorts of numbers take a third of the time of a stable one by both."""
+    by_key, bits = np.argsort(key), len(key).bit_length()
+    code = group[by_key] << bits | np.arange(len(key))
+    code.sort()
+    return by_key[code & (1 << bits) - 1]
+
+
+def _shared(words: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """Whether the suffix at each place shares its first depth bytes with the one before it in order.
+
+    words has the eight bytes from each place on, the first one highest.  Neighbouring suffixes mostly follow
+    neighbours, so the bytes of a whole run of places are compared once.
+    """
+    n = len(order)
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    ends_alike = words[depth - 8:depth - 8 + n] == words[before + depth - 8]
+    ends_alike[order[0]] = False
+    opens = ends_alike.copy()
+    opens[1:] &= ~(ends_alike[:-1] & (before[1:] == before[:-1] + 1))
+    runs = np.flatnonzero(opens)
+    # Of each run, the first place after the last byte that differs.
+    start, left = runs.copy(), np.arange(len(runs))
+    for at in range(depth - 16, -8, -8):
+        at = max(at, 0)
+        place = runs[left] + at
+        differ = words[place] ^ words[before[runs[left]] + at]
+        found = np.flatnonzero(differ)
+        low = differ[found] & (~differ[found] + np.uint64(1))
+        start[left[found]] = place[found] + 8 - np.bitwise_count(low - np.uint64(1)) // 8
+        left = left[differ == 0]
+    run = np.cumsum(opens) - 1
+    return ends_alike & (np.arange(n) >= np.r_[start, n][run])
+
+
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order of their first depth bytes, and which of them share those bytes with the one before.
 
@@ -115,28 +151,30 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(text)
     words = _words(text.tobytes()).byteswap()
     words = np.concatenate([words, np.zeros(depth + 8, np.uint64)])
-    turns = np.flatnonzero(text[1:] != text[:-1])
-    next_turn = np.searchsorted(turns, np.arange(n))
+    changes = text[1:] != text[:-1]
+    turns, next_turn = np.flatnonzero(changes), np.r_[0, np.cumsum(changes)]
     smaller = np.r_[text[turns] < text[turns + 1], False][next_turn]
 
     chosen = np.flatnonzero(smaller)
-    chosen = chosen[np.argsort(words[chosen], kind="stable")]
-    tied, depth_done = np.arange(len(chosen)), 0
-    rank = _first_of_equals(tied, words[chosen])
-    while depth_done + 8 < depth:
-        same = rank[tied][1:] == rank[tied][:-1]
-        tied = tied[np.r_[same, False] | np.r_[False, same]] if len(tied) > 1 else tied[:0]
-        if not len(tied):
+    chosen = chosen[np.argsort(words[chosen])]
+    place, suffix = np.arange(len(chosen)), chosen.copy()
+    group = _first_of_equals(place, words[chosen])
+    for done in range(8, depth, 8):
+        same = group[1:] == group[:-1]
+        tied = np.r_[same, False] | np.r_[False, same] if len(group) > 1 else np.zeros(len(group), bool)
+        if not tied.all():
+            place, suffix, group = place[tied], suffix[tied], group[tied]
+        if not len(place):
             break
-        depth_done += 8
-        group, key = rank[tied], words[chosen[tied] + depth_done]
+        key = words[suffix + done]
         splits = np.zeros(len(chosen), bool)
         splits[group[1:][(group[1:] == group[:-1]) & (key[1:] != key[:-1])]] = True
-        moved = splits[group]
-        at, group, key = tied[moved], group[moved], key[moved]
-        order = np.lexsort((key, group))
-        chosen[at] = chosen[at][order]
-        rank[at] = _first_of_equals(at, group, key[order])
+        moved = np.flatnonzero(splits[group])
+        if len(moved):
+            at, parts, key = place[moved], group[moved], key[moved]
+            order = _order_in_groups(parts, key)
+            chosen[at] = suffix[moved] = suffix[moved[order]]
+            group[moved] = _first_of_equals(at, parts, key[order])
 
     heads = np.bincount(text, minlength=256)
     direct = np.bincount(text[chosen], minlength=256)
@@ -167,12 +205,8 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         order[tail[byte]:tail[byte] + direct[byte]] = chosen[first_direct[byte]:first_direct[byte] + direct[byte]]
         induce(order[tail[byte]:tail[byte] + direct[byte]])
 
-    alike, before, after = np.arange(1, n), order[:-1], order[1:]
-    for at in (depth - 8, *range(0, depth - 8, 8)):
-        equal = words[before + at] == words[after + at]
-        alike, before, after = alike[equal], before[equal], after[equal]
     common = np.zeros(n, bool)
-    common[alike] = True
+    common[1:] = _shared(words, order, depth)[order[1:]]
     return order, common
 
 

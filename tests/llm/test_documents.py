@@ -99,6 +99,19 @@ def test_repeated_passages_are_cut_byte_by_byte(docs):
         assert (row.n_removed, row.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_windows_that_occur_elsewhere_are_found_in_repetitive_texts():
+    """Few letters, many repeats and neighbours that follow each other for long, against a count of all windows."""
+    pick = random.Random(1)
+    for length in (16, 20, 48):
+        for _ in range(60):
+            pieces = ["".join(pick.choices("abc"[:pick.randint(1, 3)], k=pick.randint(length, 4 * length))) for _ in range(pick.randint(1, 8))]
+            pieces = [p.encode() for p in [*pieces, pieces[0] + "z" + pieces[-1]]]
+            counts = Counter(p[i:i + length] for p in pieces for i in range(len(p) - length + 1))
+            runs = suffix_dedup.repeated_windows(pieces, np.array([len(p) - length + 1 for p in pieces]), length)
+            found = {(piece, i) for piece, first, end in zip(*runs) for i in range(first, end)}
+            assert found == {(k, i) for k, p in enumerate(pieces) for i in range(len(p) - length + 1) if counts[p[i:i + length]] > 1}
+
+
 def test_crowded_anchors_give_the_same_cuts(docs):
     cuts = [suffix_dedup.without_spans(docs, suffix_dedup.repeated_spans(docs, crowded_texts=texts)).select("row.doc_id", "cut.*")
             for texts in (1, suffix_dedup.CROWDED_TEXTS)]
